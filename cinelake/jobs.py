@@ -12,8 +12,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelake.operators import browse
+from cinelake.operators import browse, maintenance
+from cinelake.operators import normalize as norm
+from cinelake.plans import load_catalog as loads
 from cinelake.schema import Catalog
+from cinelake.session import new_output_dir
+from cinelake.sources import documents
+from cinelake.sources import files as file_scans
 
 
 def _catalog(spark: SparkSession, root: str) -> Catalog:
@@ -110,3 +115,125 @@ def earliest_movies(spark: SparkSession, root: str) -> DataFrame:
 
 def commentary_previews(spark: SparkSession, root: str) -> DataFrame:
     return browse.commentary_previews(_catalog(spark, root))
+
+
+# --- movie documents ----------------------------------------------------------
+
+
+FILMS_BASE = "file:/data/films"
+
+
+def _movie_files(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(f"{root.rstrip('/')}/movie_files.parquet")
+
+
+def _parsed_tree(spark: SparkSession, root: str) -> DataFrame:
+    return loads.parse_tree(_movie_files(spark, root), FILMS_BASE, 2)
+
+
+def _write_and_read(spark: SparkSession, frame: DataFrame, label: str) -> DataFrame:
+    path = f"{new_output_dir(spark, label)}/{label}.parquet"
+    frame.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def scan_yaml_dir(spark: SparkSession, root: str) -> DataFrame:
+    return file_scans.scan_yaml_dir(_movie_files(spark, root), FILMS_BASE).select("path", "length")
+
+
+def scan_yaml_depth(spark: SparkSession, root: str) -> DataFrame:
+    return file_scans.scan_yaml_depth(_movie_files(spark, root), FILMS_BASE, 2).select("path", "folders", "file_order")
+
+
+def read_movie_documents(spark: SparkSession, root: str) -> DataFrame:
+    return documents.read_movie_documents(_parsed_tree(spark, root))
+
+
+def load_errors(spark: SparkSession, root: str) -> DataFrame:
+    return _write_and_read(spark, documents.load_errors(_parsed_tree(spark, root)), "quarantine").select("path", "reason")
+
+
+def load_report(spark: SparkSession, root: str) -> DataFrame:
+    report = loads.load_report(_parsed_tree(spark, root), _catalog(spark, root))
+    return _write_and_read(spark, report, "load_report")
+
+
+def load_report_approx(spark: SparkSession, root: str) -> DataFrame:
+    return loads.load_report_approx(_parsed_tree(spark, root), _catalog(spark, root))
+
+
+def _normalized(spark: SparkSession, root: str, options: norm.LoadOptions = norm.LoadOptions()) -> norm.Normalized:
+    docs = documents.good_documents(_parsed_tree(spark, root))
+    return norm.normalize(_catalog(spark, root), docs, options)
+
+
+def normalize_movies(spark: SparkSession, root: str) -> DataFrame:
+    movies = _normalized(spark, root).catalog.movies
+    return _write_and_read(spark, movies, "movies").drop("created_at")
+
+
+def normalize_cast(spark: SparkSession, root: str) -> DataFrame:
+    return _write_and_read(spark, _normalized(spark, root).catalog.cast_members, "cast_members")
+
+
+def normalize_movie_cast(spark: SparkSession, root: str) -> DataFrame:
+    return _write_and_read(spark, _normalized(spark, root).catalog.movie_cast, "movie_cast")
+
+
+def normalize_songs(spark: SparkSession, root: str) -> DataFrame:
+    return _write_and_read(spark, _normalized(spark, root).catalog.songs, "songs")
+
+
+def _extracted(spark: SparkSession, root: str, nested: bool) -> tuple[DataFrame, DataFrame]:
+    stored = _catalog(spark, root)
+    docs = documents.good_documents(_parsed_tree(spark, root))
+    _, _, doc_movie = norm.normalize_movies(stored, docs)
+    _, _, song_ids = norm.normalize_songs(stored, docs, doc_movie)
+    return norm.extract_movie_commentaries(docs, doc_movie), norm.extract_song_commentaries(docs, doc_movie, song_ids, nested)
+
+
+def extract_movie_commentaries(spark: SparkSession, root: str) -> DataFrame:
+    rows, _ = _extracted(spark, root, False)
+    return rows.select("path", "movie_id", "song_id", "commentary_type", "language", "commentary_text")
+
+
+def extract_song_commentaries(spark: SparkSession, root: str) -> DataFrame:
+    _, rows = _extracted(spark, root, False)
+    return rows.select("path", "movie_id", "song_id", "song_name", "commentary_type", "language", "commentary_text")
+
+
+def extract_nested_song_commentaries(spark: SparkSession, root: str) -> DataFrame:
+    _, rows = _extracted(spark, root, True)
+    return rows.select("path", "movie_id", "song_id", "song_name", "commentary_type", "language", "commentary_text", "layout")
+
+
+def assign_ids(spark: SparkSession, root: str) -> DataFrame:
+    return _normalized(spark, root).new_commentaries.select("path", "language", "song_name", "commentary_id")
+
+
+def dedupe_commentaries(spark: SparkSession, root: str) -> DataFrame:
+    return maintenance.dedupe_catalog_commentaries(_catalog(spark, root))
+
+
+def load_catalog_tree(spark: SparkSession, root: str) -> DataFrame:
+    return loads.load_catalog_tree(spark, _movie_files(spark, root), _catalog(spark, root), FILMS_BASE, 2)
+
+
+def load_catalog_flat(spark: SparkSession, root: str) -> DataFrame:
+    return loads.load_catalog_flat(spark, _movie_files(spark, root), _catalog(spark, root), FILMS_BASE)
+
+
+def depth_load_stats(spark: SparkSession, root: str) -> DataFrame:
+    return loads.depth_load_stats(_movie_files(spark, root), _catalog(spark, root), FILMS_BASE)
+
+
+def truncate_catalog(spark: SparkSession, root: str) -> DataFrame:
+    return maintenance.truncate_catalog(_catalog(spark, root))
+
+
+def catalog_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    return maintenance.catalog_roundtrip(spark, root)
+
+
+def validate_catalog(spark: SparkSession, root: str) -> DataFrame:
+    return maintenance.write_violations(_catalog(spark, root))
