@@ -193,11 +193,12 @@ RECORD_ARROW = pa.schema(
         ("json", pa.string()),
         ("truthy", pa.bool_()),
         ("error", pa.string()),
+        ("record_keys", pa.int32()),
     ]
 )
 RECORD_DDL = (
     "path string, record_idx long, key_position int, key string, kind string, text string, json string, "
-    "truthy boolean, error string"
+    "truthy boolean, error string, record_keys int"
 )
 
 
@@ -258,6 +259,10 @@ def record_cells(path: str, content: bytes) -> list[dict]:
             return [_error_cell(path, f"shape: record {idx} is a {type(record).__name__}")]
     cells = []
     for idx, record in enumerate(records):
+        if not record:
+            # A record without keys still exists (it gets an id); it has no cells.
+            cells.append({**_error_cell(path, ""), "record_idx": idx, "error": None, "record_keys": 0})
+            continue
         for pos, (key, value) in enumerate(record.items()):
             kind = value_kind(value)
             cells.append(
@@ -267,10 +272,11 @@ def record_cells(path: str, content: bytes) -> list[dict]:
                     "key_position": pos,
                     "key": key_text(key),
                     "kind": kind,
-                    "text": None if kind == "json" else scalar_text(value),
+                    "text": scalar_text(value),
                     "json": None if value is None else json.dumps(_jsonable(value), ensure_ascii=False),
                     "truthy": None if value is None else bool(value),
                     "error": None,
+                    "record_keys": len(record),
                 }
             )
     return cells
@@ -287,6 +293,7 @@ def _error_cell(path: str, message: str) -> dict:
         "json": None,
         "truthy": None,
         "error": message[:500],
+        "record_keys": None,
     }
 
 

@@ -12,9 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelake.operators import browse, maintenance
+from cinelake.operators import browse, changes, maintenance
 from cinelake.operators import normalize as norm
+from cinelake.operators import records
 from cinelake.plans import load_catalog as loads
+from cinelake.plans import load_records as record_loads
 from cinelake.schema import Catalog
 from cinelake.session import new_output_dir
 from cinelake.sources import documents
@@ -237,3 +239,116 @@ def catalog_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_catalog(spark: SparkSession, root: str) -> DataFrame:
     return maintenance.write_violations(_catalog(spark, root))
+
+
+# --- generic records ----------------------------------------------------------
+
+
+def _record_files(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(f"{root.rstrip('/')}/record_files.parquet")
+
+
+def read_yaml_records(spark: SparkSession, root: str) -> DataFrame:
+    return records.read_yaml_records(records.parse_record_files(_record_files(spark, root)))
+
+
+def infer_value_types(spark: SparkSession, root: str) -> DataFrame:
+    return records.infer_value_types(records.parse_record_files(_record_files(spark, root)))
+
+
+def infer_schema(spark: SparkSession, root: str) -> DataFrame:
+    return record_loads.prepare(_record_files(spark, root)).schemas
+
+
+def ensure_ids(spark: SparkSession, root: str) -> DataFrame:
+    return record_loads.prepare(_record_files(spark, root)).ids.select("path", "record_idx", "id", "generated")
+
+
+def create_inferred_table(spark: SparkSession, root: str) -> DataFrame:
+    prepared = record_loads.prepare(_record_files(spark, root))
+    return record_loads.create_inferred_table(spark, prepared, new_output_dir(spark, "records"))
+
+
+def evolve_schema(spark: SparkSession, root: str) -> DataFrame:
+    prepared = record_loads.prepare(_record_files(spark, root))
+    evolved = records.evolve_schema(prepared.schemas, prepared.batches)
+    return _write_and_read(spark, evolved, "records_schema")
+
+
+def coerce_values(spark: SparkSession, root: str) -> DataFrame:
+    prepared = record_loads.prepare(_record_files(spark, root))
+    return records.coerce_values(prepared.cells, prepared.schemas)
+
+
+def upsert_records(spark: SparkSession, root: str) -> DataFrame:
+    _, table = record_loads.load_records(spark, _record_files(spark, root), repeatable_ids=True)
+    return table
+
+
+def load_records(spark: SparkSession, root: str) -> DataFrame:
+    counts, _ = record_loads.load_records(spark, _record_files(spark, root))
+    return counts
+
+
+# --- change requests ----------------------------------------------------------
+
+
+def _change_log(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(f"{root.rstrip('/')}/change_requests.parquet")
+
+
+def _write_change(spark: SparkSession, result: changes.ChangeResult, label: str) -> DataFrame:
+    """Write the changed catalog and the rejected requests to a new folder; return all outcomes."""
+    out_dir = new_output_dir(spark, label)
+    result.catalog.write(f"{out_dir}/catalog")
+    result.outcomes.write.parquet(f"{out_dir}/outcomes.parquet")
+    outcomes = spark.read.parquet(f"{out_dir}/outcomes.parquet")
+    outcomes.filter("outcome != 'applied'").write.parquet(f"{out_dir}/rejected.parquet")
+    return outcomes
+
+
+def insert_movies(spark: SparkSession, root: str) -> DataFrame:
+    return _write_change(spark, changes.insert_movies(_catalog(spark, root), _change_log(spark, root)), "insert-movies")
+
+
+def insert_songs(spark: SparkSession, root: str) -> DataFrame:
+    return _write_change(spark, changes.insert_songs(_catalog(spark, root), _change_log(spark, root)), "insert-songs")
+
+
+def insert_commentaries(spark: SparkSession, root: str) -> DataFrame:
+    return _write_change(spark, changes.insert_commentaries(_catalog(spark, root), _change_log(spark, root)), "insert-commentaries")
+
+
+def patch_movies(spark: SparkSession, root: str) -> DataFrame:
+    result, _ = changes.patch_movies(_catalog(spark, root), _change_log(spark, root))
+    return _write_change(spark, result, "patch-movies")
+
+
+def replace_cast(spark: SparkSession, root: str) -> DataFrame:
+    result, cast_report = changes.patch_movies(_catalog(spark, root), _change_log(spark, root))
+    _write_change(spark, result, "replace-cast")
+    return cast_report
+
+
+def patch_songs(spark: SparkSession, root: str) -> DataFrame:
+    return _write_change(spark, changes.patch_songs(_catalog(spark, root), _change_log(spark, root)), "patch-songs")
+
+
+def patch_commentaries(spark: SparkSession, root: str) -> DataFrame:
+    return _write_change(spark, changes.patch_commentaries(_catalog(spark, root), _change_log(spark, root)), "patch-commentaries")
+
+
+def delete_movies(spark: SparkSession, root: str) -> DataFrame:
+    return _write_change(spark, changes.delete_movies(_catalog(spark, root), _change_log(spark, root)), "delete-movies")
+
+
+def delete_songs(spark: SparkSession, root: str) -> DataFrame:
+    return _write_change(spark, changes.delete_songs(_catalog(spark, root), _change_log(spark, root)), "delete-songs")
+
+
+def delete_commentaries(spark: SparkSession, root: str) -> DataFrame:
+    return _write_change(spark, changes.delete_commentaries(_catalog(spark, root), _change_log(spark, root)), "delete-commentaries")
+
+
+def delete_cast_members(spark: SparkSession, root: str) -> DataFrame:
+    return _write_change(spark, changes.delete_cast_members(_catalog(spark, root), _change_log(spark, root)), "delete-cast-members")
