@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cinelake.operators import browse, changes, maintenance
 from cinelake.operators import normalize as norm
 from cinelake.operators import records
+from cinelake.plans import language_id
 from cinelake.plans import load_catalog as loads
 from cinelake.plans import load_records as record_loads
 from cinelake.schema import Catalog
@@ -352,3 +353,14 @@ def delete_commentaries(spark: SparkSession, root: str) -> DataFrame:
 
 def delete_cast_members(spark: SparkSession, root: str) -> DataFrame:
     return _write_change(spark, changes.delete_cast_members(_catalog(spark, root), _change_log(spark, root)), "delete-cast-members")
+
+
+# --- language identification --------------------------------------------------
+
+
+def commentary_language_id(spark: SparkSession, root: str) -> DataFrame:
+    predictions, accuracy = language_id.commentary_language_id(_catalog(spark, root).commentaries)
+    out_dir = new_output_dir(spark, "language-id")
+    spark.createDataFrame([(accuracy,)], "accuracy_on_labelled double").write.parquet(f"{out_dir}/accuracy.parquet")
+    predictions.write.parquet(f"{out_dir}/predictions.parquet")
+    return spark.read.parquet(f"{out_dir}/predictions.parquet")
