@@ -155,14 +155,19 @@ def infer_schema(cells_ids: DataFrame) -> DataFrame:
     return ranked.select("path", "column_name", "pg_type", (F.col("position") - 1).cast("int").alias("position"))
 
 
-def evolve_schema(schemas: DataFrame, batches: DataFrame) -> DataFrame:
+def evolve_schema(schemas: DataFrame, batches: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """The table's columns after every batch: `column_name, pg_type, position, added_by, case_clash`.
 
     Each key comes from the first batch holding it, with that batch's type,
     after the columns already there; `id` is always first and TEXT.
-    Columns are never dropped or retyped.
+    Columns are never dropped or retyped.  `existing` is the schema table of
+    a table that already holds earlier batches (batch numbers above 0).
     """
-    ranked = schemas.join(batches, "path")
+    ranked = schemas.join(batches, "path").select("column_name", "pg_type", "path", "batch", "position")
+    if existing is not None:
+        ranked = existing.select(
+            "column_name", "pg_type", F.col("added_by").alias("path"), F.lit(0).cast("long").alias("batch"), "position"
+        ).unionByName(ranked)
     first = ranked.groupBy("column_name").agg(
         F.min_by(F.struct("pg_type", "path", "batch", "position"), F.struct("batch", "position")).alias("f")
     )
