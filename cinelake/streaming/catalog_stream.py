@@ -93,7 +93,7 @@ def run_catalog_stream(
     state_dir: str,
     base: str = "file:/data/films",
     depth: int = 2,
-    max_files_per_trigger: int = 4,
+    max_files_per_trigger: int = 64,
     options: LoadOptions = LoadOptions(),
 ) -> None:
     """Process every file that has arrived in `source_dir`, then stop.

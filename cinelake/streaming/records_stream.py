@@ -57,7 +57,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir:
     marker.coalesce(1).write.parquet(f"{state_dir}/{COMMITS}/{batch_id:012d}")
 
 
-def run_records_stream(spark: SparkSession, source_dir: str, state_dir: str, max_files_per_trigger: int = 4) -> None:
+def run_records_stream(spark: SparkSession, source_dir: str, state_dir: str, max_files_per_trigger: int = 64) -> None:
     """Process every record file that has arrived in `source_dir`, then stop; call again to resume."""
     stream = spark.readStream.schema(FILES).format("parquet").option("maxFilesPerTrigger", max_files_per_trigger).load(source_dir)
     query = (
