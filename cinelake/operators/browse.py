@@ -5,7 +5,7 @@ join instead of one query per key; an unknown key simply gives no row.
 Filters run before joins, pages are cut before cast strings are built, and
 every ranked output ends its order with a unique key so positions repeat.
 
-Each query has a reference SQL text beside it (DuckDB dialect, over views
+Each query has an SQL statement of its expected result beside it (DuckDB dialect, over views
 named like the catalog tables) stating what it returns with its default
 parameters; the tests compare both.
 """
@@ -29,7 +29,7 @@ from cinelake.schema import Catalog
 
 COMMENTARY_COLUMNS = ["commentary_id", "movie_id", "song_id", "commentary_type", "language", "commentary_text"]
 
-# Shared SQL pieces for the reference queries: cast strings per movie.
+# Shared SQL pieces for the expected-result statements: cast strings per movie.
 _CAST_SQL = """
 cast_str AS (
   SELECT l.movie_id, string_agg(c.cast_name, ', ' ORDER BY c.cast_name) AS "cast"

@@ -78,8 +78,9 @@ def load_batch(
         load_errors(parsed).write.parquet(f"{attempt}/quarantine.parquet")
         target = f"{attempt}/catalog"
     else:
-        catalog.write(f"{attempt}/catalog")
-        target = f"{attempt}/catalog"
+        # Nothing to load: the commit points at the catalog it started from.
+        done = committed_batches(spark, state_dir)
+        target = stored_root if not done else spark.read.parquet(f"{state_dir}/{COMMITS}/{max(done):012d}").collect()[0]["catalog"]
     marker = spark.createDataFrame(
         [(batch_id, target, loaded + n_files)], "batch_id long, catalog string, loaded_files long"
     )

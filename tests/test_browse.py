@@ -1,4 +1,4 @@
-"""Browse, search and count queries against their reference SQL (DuckDB)."""
+"""Browse, search and count queries against SQL statements of their results (DuckDB)."""
 
 from __future__ import annotations
 
@@ -35,7 +35,7 @@ FLAT = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", FLAT, ids=[q.__name__ for q, _ in FLAT])
-def test_matches_reference_sql(spark, scale, query, sql):
+def test_matches_expected_sql(spark, scale, query, sql):
     catalog = Catalog.read(spark, data_dir(scale))
     assert_same(query(catalog), duck(scale), sql)
 
