@@ -146,3 +146,60 @@ def write_violations(catalog: Catalog, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or new_output_dir(catalog.spark, "violations")
     validate_catalog(catalog).write.parquet(f"{out_dir}/violations.parquet")
     return catalog.spark.read.parquet(f"{out_dir}/violations.parquet")
+
+
+def _violations_sql() -> str:
+    def key(cols: list[str]) -> str:
+        return "concat_ws('|', " + ", ".join(f"coalesce(CAST({c} AS VARCHAR), 'NULL')" for c in cols) + ")"
+
+    parts = []
+    for table, keys in PRIMARY_KEYS.items():
+        parts.append(
+            f"SELECT '{table}', 'primary_key', '{'|'.join(keys)}', {key(keys)} FROM {table} "
+            f"GROUP BY {', '.join(keys)} HAVING count(*) > 1"
+        )
+    for table, cols, where in [
+        ("cast_members", ["cast_name"], "TRUE"),
+        ("movies", ["movie_name"], "TRUE"),
+        ("songs", ["movie_id", "song_name"], "movie_id IS NOT NULL"),
+    ]:
+        parts.append(
+            f"SELECT '{table}', 'unique', '{'|'.join(cols)}', {key(cols)} FROM {table} WHERE {where} "
+            f"GROUP BY {', '.join(cols)} HAVING count(*) > 1"
+        )
+    for table, cols in NOT_NULL.items():
+        for c in cols:
+            parts.append(f"SELECT '{table}', 'not_null', '{c}', {key(PRIMARY_KEYS[table])} FROM {table} WHERE {c} IS NULL")
+    for table, rules in LENGTHS.items():
+        for c, limit in rules:
+            parts.append(f"SELECT '{table}', 'length', '{c}', {key(PRIMARY_KEYS[table])} FROM {table} WHERE length({c}) > {limit}")
+    for child, col, parent, pcol in FOREIGN_KEYS:
+        parts.append(
+            f"SELECT '{child}', 'foreign_key', '{col}', {key(PRIMARY_KEYS[child])} FROM {child} "
+            f"WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {pcol} FROM {parent} WHERE {pcol} IS NOT NULL)"
+        )
+    body = "\nUNION ALL\n".join(parts)
+    return f"SELECT DISTINCT * FROM (\n{body}\n) v(table_name, rule, column_name, key_text)"
+
+
+VALIDATE_CATALOG_SQL = _violations_sql()
+
+DEDUPE_COMMENTARIES_SQL = """
+SELECT commentary_id, movie_id, song_id, commentary_type, language, commentary_text FROM (
+  SELECT *, row_number() OVER (PARTITION BY movie_id, song_id, commentary_type, language ORDER BY commentary_id) AS rn
+  FROM commentaries
+) WHERE rn = 1
+"""
+
+TRUNCATE_CATALOG_SQL = """
+SELECT 'movies' AS table_name, 0::BIGINT AS rows UNION ALL SELECT 'cast_members', (SELECT count(*) FROM cast_members)
+UNION ALL SELECT 'movie_cast', 0 UNION ALL SELECT 'songs', 0 UNION ALL SELECT 'commentaries', 0
+"""
+
+CATALOG_ROUNDTRIP_SQL = """
+SELECT 'movies' AS table_name, (SELECT count(*) FROM movies) AS rows
+UNION ALL SELECT 'cast_members', (SELECT count(*) FROM cast_members)
+UNION ALL SELECT 'movie_cast', (SELECT count(*) FROM movie_cast)
+UNION ALL SELECT 'songs', (SELECT count(*) FROM songs)
+UNION ALL SELECT 'commentaries', (SELECT count(*) FROM commentaries)
+"""

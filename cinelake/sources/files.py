@@ -80,3 +80,25 @@ def scan_yaml_depth(files: DataFrame, base: str = "file:/data/films", depth: int
 def flat_file_order(found: DataFrame) -> DataFrame:
     """Rank the files of one folder by path in binary order (`file_order`)."""
     return global_positions(found, [F.col("path").asc()], name="file_order")
+
+
+# Expected results of the two scans of the document folder 'file:/data/films' (DuckDB).
+SCAN_YAML_DIR_SQL = """
+SELECT path, length FROM movie_files
+WHERE starts_with(path, 'file:/data/films/') AND strpos(substr(path, 18), '/') = 0
+  AND ends_with(path, '.yaml') AND NOT starts_with(substr(path, 18), '_')
+  AND NOT starts_with(substr(path, 18), '.') AND length > 0
+"""
+
+SCAN_YAML_DEPTH_SQL = """
+WITH f AS (
+  SELECT path, length, string_split(substr(path, 18), '/') AS parts
+  FROM movie_files WHERE starts_with(path, 'file:/data/films/')
+), q AS (
+  SELECT path, length, (len(parts) - 1)::INTEGER AS folders, parts[len(parts)] AS name FROM f
+)
+SELECT path, folders, row_number() OVER (ORDER BY string_split(path, '/')) AS file_order
+FROM q
+WHERE folders IN (2, 3) AND ends_with(name, '.yaml') AND NOT starts_with(name, '_')
+  AND NOT starts_with(name, '.') AND length > 0
+"""
