@@ -71,3 +71,21 @@ def test_deletes_of_songs_commentaries_and_actors(setup):
     links = brute.table(folder, "movie_cast")
     assert gone == {c: sum(1 for x in links if x["cast_id"] == c) for c in gone}
     assert actors.catalog.movie_cast.filter(actors.catalog.movie_cast.cast_id.isin(list(gone))).count() == 0
+
+
+SQL_CASES = [
+    ("delete_commentaries", changes.DELETE_COMMENTARIES_SQL),
+    ("delete_songs", changes.DELETE_SONGS_SQL),
+    ("delete_cast_members", changes.DELETE_CAST_MEMBERS_SQL),
+    ("insert_commentaries", changes.INSERT_COMMENTARIES_SQL),
+    ("insert_songs", changes.INSERT_SONGS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", SQL_CASES, ids=[n for n, _ in SQL_CASES])
+def test_matches_expected_sql(spark, setup, name, sql):
+    from conftest import assert_same, duck
+
+    folder, catalog, log = setup
+    result = getattr(changes, name)(catalog, log)
+    assert_same(result.outcomes, duck(folder.rsplit("/", 1)[1]), sql)
