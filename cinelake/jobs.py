@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelake.operators import browse, changes, maintenance
+from cinelake.operators import browse, change_log, changes, maintenance
 from cinelake.operators import normalize as norm
 from cinelake.operators import records
 from cinelake.plans import language_id
@@ -364,3 +364,8 @@ def commentary_language_id(spark: SparkSession, root: str) -> DataFrame:
     spark.createDataFrame([(accuracy,)], "accuracy_on_labelled double").write.parquet(f"{out_dir}/accuracy.parquet")
     predictions.write.parquet(f"{out_dir}/predictions.parquet")
     return spark.read.parquet(f"{out_dir}/predictions.parquet")
+
+
+def apply_change_requests(spark: SparkSession, root: str) -> DataFrame:
+    result = change_log.apply_change_log(_catalog(spark, root), _change_log(spark, root))
+    return _write_change(spark, result, "change-log")

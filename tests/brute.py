@@ -284,3 +284,154 @@ def delete_movie_counts(folder: str) -> dict[int, tuple]:
             del comments[c]
         out[r["seq"]] = ("applied", len(gone_links), len(gone_songs), len(gone_c))
     return out
+
+
+def apply_log(folder: str):
+    """(outcomes, movies, cast, links, songs, comments) after applying the whole log one request at a time."""
+    movies = {m["movie_id"]: {k: v for k, v in m.items() if k != "created_at"} for m in table(folder, "movies")}
+    cast = {c["cast_id"]: c["cast_name"] for c in table(folder, "cast_members")}
+    links = [(r["movie_id"], r["cast_id"]) for r in table(folder, "movie_cast")]
+    songs = {s["song_id"]: dict(s) for s in table(folder, "songs")}
+    comments = {c["commentary_id"]: {k: v for k, v in c.items() if k != "created_at"} for c in table(folder, "commentaries")}
+    nxt = {
+        "movie": max(movies, default=0) + 1,
+        "cast": max(cast, default=0) + 1,
+        "song": max(songs, default=0) + 1,
+        "commentary": max(comments, default=0) + 1,
+    }
+    meta = ("movie_name", "director", "producer", "music_director", "lyricist")
+
+    def actor(name):
+        found = [i for i, n in cast.items() if n == name]
+        if found:
+            return min(found)
+        cast[nxt["cast"]] = name
+        nxt["cast"] += 1
+        return nxt["cast"] - 1
+
+    def too_long(values, limit):
+        return any(v is not None and len(v) > limit for v in values)
+
+    out = {}
+    for r in sorted(table(folder, "change_requests"), key=lambda r: r["seq"]):
+        e, op, seq = r["entity"], r["op"], r["seq"]
+        names = r["cast"]
+        if (e, op) == ("movie", "insert"):
+            if not r["movie_name"] or too_long([r[c] for c in meta], 255) or too_long(names or [], 255):
+                out[seq] = "invalid"
+            elif any(m["movie_name"] == r["movie_name"] for m in movies.values()):
+                out[seq] = "duplicate"
+            else:
+                mid = nxt["movie"]
+                nxt["movie"] += 1
+                movies[mid] = {"movie_id": mid, **{c: r[c] for c in ("movie_name", "release_date", *meta[1:])}}
+                for n in dict.fromkeys(names or []):
+                    links.append((mid, actor(n)))
+                out[seq] = "applied"
+        elif (e, op) == ("movie", "patch"):
+            mid = r["movie_id"]
+            if mid not in movies:
+                out[seq] = "not_found"
+            elif (names is not None and len(names) != len(set(names))) or too_long([r[c] for c in meta], 255) or too_long(names or [], 255):
+                out[seq] = "invalid"
+            elif r["movie_name"] is not None and any(m["movie_name"] == r["movie_name"] and i != mid for i, m in movies.items()):
+                out[seq] = "duplicate"
+            else:
+                for c in ("movie_name", "release_date", *meta[1:]):
+                    if r[c] is not None:
+                        movies[mid][c] = r[c]
+                if names is not None:
+                    links = [x for x in links if x[0] != mid]
+                    for n in names:
+                        links.append((mid, actor(n)))
+                out[seq] = "applied"
+        elif (e, op) == ("movie", "delete"):
+            mid = r["movie_id"]
+            if mid not in movies:
+                out[seq] = "not_found"
+            else:
+                del movies[mid]
+                links = [x for x in links if x[0] != mid]
+                gone = {i for i, s in songs.items() if s["movie_id"] == mid}
+                for i in gone:
+                    del songs[i]
+                for i in [i for i, c in comments.items() if c["movie_id"] == mid or c["song_id"] in gone]:
+                    del comments[i]
+                out[seq] = "applied"
+        elif (e, op) == ("song", "insert"):
+            mid = r["movie_id"]
+            if mid not in movies:
+                out[seq] = "not_found"
+            elif r["song_name"] is None or len(r["song_name"]) > 255 or r["song_order"] is None:
+                out[seq] = "invalid"
+            elif any(s["movie_id"] == mid and s["song_name"] == r["song_name"] for s in songs.values()):
+                out[seq] = "duplicate"
+            else:
+                sid = nxt["song"]
+                nxt["song"] += 1
+                songs[sid] = {"song_id": sid, "movie_id": mid, "song_name": r["song_name"], "song_order": r["song_order"]}
+                out[seq] = "applied"
+        elif (e, op) == ("song", "patch"):
+            sid = r["song_id"]
+            if sid not in songs:
+                out[seq] = "not_found"
+            elif too_long([r["song_name"]], 255):
+                out[seq] = "invalid"
+            elif r["song_name"] is not None and songs[sid]["movie_id"] is not None and any(
+                i != sid and s["movie_id"] == songs[sid]["movie_id"] and s["song_name"] == r["song_name"] for i, s in songs.items()
+            ):
+                out[seq] = "duplicate"
+            else:
+                for c in ("song_name", "song_order"):
+                    if r[c] is not None:
+                        songs[sid][c] = r[c]
+                out[seq] = "applied"
+        elif (e, op) == ("song", "delete"):
+            sid = r["song_id"]
+            if sid not in songs:
+                out[seq] = "not_found"
+            else:
+                del songs[sid]
+                for i in [i for i, c in comments.items() if c["song_id"] == sid]:
+                    del comments[i]
+                out[seq] = "applied"
+        elif (e, op) == ("commentary", "insert"):
+            mid, sid = r["movie_id"], r["song_id"]
+            if mid not in movies or (sid is not None and (sid not in songs or songs[sid]["movie_id"] != mid)):
+                out[seq] = "not_found"
+            elif None in (r["commentary_type"], r["language"], r["commentary_text"]) or too_long([r["commentary_type"], r["language"]], 50):
+                out[seq] = "invalid"
+            else:
+                cid = nxt["commentary"]
+                nxt["commentary"] += 1
+                comments[cid] = {"commentary_id": cid, "movie_id": mid, "song_id": sid, **{c: r[c] for c in ("commentary_type", "language", "commentary_text")}}
+                out[seq] = "applied"
+        elif (e, op) == ("commentary", "patch"):
+            cid = r["commentary_id"]
+            if cid not in comments:
+                out[seq] = "not_found"
+            elif too_long([r["commentary_type"], r["language"]], 50):
+                out[seq] = "invalid"
+            else:
+                for c in ("commentary_type", "language", "commentary_text"):
+                    if r[c] is not None:
+                        comments[cid][c] = r[c]
+                out[seq] = "applied"
+        elif (e, op) == ("commentary", "delete"):
+            cid = r["commentary_id"]
+            if cid not in comments:
+                out[seq] = "not_found"
+            else:
+                del comments[cid]
+                out[seq] = "applied"
+        elif (e, op) == ("cast_member", "delete"):
+            aid = r["cast_id"]
+            if aid not in cast:
+                out[seq] = "not_found"
+            else:
+                del cast[aid]
+                links = [x for x in links if x[1] != aid]
+                out[seq] = "applied"
+        else:
+            out[seq] = "invalid"
+    return out, movies, cast, links, songs, comments
