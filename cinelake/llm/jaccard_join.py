@@ -21,8 +21,8 @@ connected need no further comparison, so a group of thousands of copies costs
 about one comparison each and no link between components is lost.
 
 Texts with equal sets count as one throughout.  NULL texts and texts without a
-word have an empty set and are linked with nothing.  Rows that repeat a
-document id are one document whose component is the smallest they reach.
+word have an empty set and are linked with nothing.  Every row stands for
+itself, also where ids repeat or are NULL.
 """
 
 from __future__ import annotations
@@ -116,7 +116,8 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [(len(s), set_id(s)) for s in shingle_sets(batch.column("text"))]
         columns = [pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_shingles", "set_id"])
+        names = ["doc_id", "text_key", "n_shingles", "set_id"]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), *columns], names)
 
 
 def _send_blocks(counts: np.ndarray):
@@ -165,9 +166,9 @@ def near_duplicates(documents: DataFrame, text: str = "text", doc_id: str = "doc
     """One row per input row: doc_id, n_shingles, component_id (the smallest doc_id reachable by links)."""
     spark = documents.sparkSession
     shared_dir(spark)
-    texts = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    texts = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
     only_text = texts.select("text")
-    described = texts.mapInArrow(_describe, "doc_id long, n_shingles long, set_id long").checkpoint()
+    described = texts.mapInArrow(_describe, "doc_id long, text_key long, n_shingles long, set_id long").checkpoint()
 
     # One counter per hash bucket: as many rows come back for any amount of texts.
     counts = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
@@ -185,8 +186,9 @@ def near_duplicates(documents: DataFrame, text: str = "text", doc_id: str = "doc
 
     # One text for each set that meets another.
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    chosen = described.join(wanted, "set_id").groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
-    candidates = texts.join(chosen, "doc_id").dropDuplicates(["set_id"]).checkpoint()
+    chosen = described.join(wanted, "set_id").groupBy("set_id", "n_shingles").agg(F.min(F.struct("doc_id", "text_key")).alias("row"))
+    same_row = texts["doc_id"].eqNullSafe(F.col("row.doc_id")) & (texts["text_key"] == F.col("row.text_key"))
+    candidates = texts.join(chosen, same_row).select("set_id", "n_shingles", "text").dropDuplicates(["set_id"]).checkpoint()
 
     links = _links(pairs, candidates).checkpoint()
     roots = components(links)
