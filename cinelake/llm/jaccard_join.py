@@ -1,24 +1,24 @@
 """Near-duplicate texts: a similarity join on word shingles by parity sketches.
 
-A text's set is its distinct five-word shingles.  Its parity sketch is a long
-string of bits: every shingle flips one, so two sketches differ in at most as
-many bits as the sets have elements not in common.  Two sets with a Jaccard
-similarity of 0.75 or more differ in at most a seventh of their joint size,
-which bounds the Hamming distance of their sketches.
-
-The join is the pigeonhole principle on that bound.  The sketch is cut into
-blocks, fixed for each band of set sizes; with at most t differing bits, at
-most t blocks differ, so of a text's non-empty blocks any t + 1 include one
-that the other text has, too.  Blocks are kept as the XOR of their bits'
-hashes, which makes room for sketches of any length.  Which t + 1 blocks a
-text sends is decided by one common order, rarest first, so passages that many
-texts share are sent only by texts that consist of little else.
-
-Texts that meet on a block are compared exactly, but never all with all: each
-is compared with the first text of its block, and blocks whose texts still
-belong to different components go on with their next texts.  Texts already
-connected need no further comparison, so a group of thousands of copies costs
-about one comparison each and no link between components is lost.
+A text's set is its distinct five-word shingles.  Its parity sketch is a string
+of bits: every shingle flips one, so two sketches differ in at most as many
+bits as the sets have elements not in common.  Two sets with a Jaccard
+similarity of 0.75 or more have at most a seventh of their joint size not in
+common, which bounds the Hamming distance of their sketches.
+
+Candidates come from the pigeonhole principle on a sketch of 2^64 bits, whose
+blocks are its set bits: with at most a quarter of a text's own bits missing in
+its partner, any quarter of them plus one includes a bit that the partner has,
+too.  All texts choose theirs by one common order, rarest first, so passages
+that many texts share are sent only by texts that consist of little else.
+
+Texts that meet on a bit are compared exactly, but not all with all: each is
+compared with the first texts of its group, and only groups whose texts still
+belong to different components go on.  Those are cut into parts of bounded
+size, and parts are held against each other by short parity sketches; just the
+pairs of texts within the Hamming bound, sizes and components considered, are
+compared exactly.  A group of thousands of copies costs about one comparison
+each, and no link between components is lost.
 
 Texts with equal sets count as one throughout.  NULL texts and texts without a
 word have an empty set and are linked with nothing.  Every row stands for
@@ -39,12 +39,13 @@ from cinelake.llm.hashing import lower_ascii, mixed, slices, word_hashes
 from cinelake.session import shared_dir
 
 SHINGLE = 5
-#: Up to this size every shingle is a block of its own; above, sizes are banded by powers of BAND.
-SMALL = 64
-BAND = 4
-#: Blocks are ordered by a table of this many counters, whatever the amount of texts.
+#: Bits of the short sketches that large groups are compared by.
+SKETCH_BITS = 2048
+#: How many texts of a group are held against another part of it at a time.
+PART = 1024
+#: Bits are ordered by a table of this many counters, whatever the amount of texts.
 COUNTER_BITS = 18
-#: How many of a block's texts the later comparisons take at a time.
+#: With how many first texts of a group the second comparison goes on.
 AT_ONCE = 16
 
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -75,39 +76,23 @@ def set_id(shingles: np.ndarray) -> int:
     return int(mixed(shingles + _STEP).sum(dtype=np.uint64).astype(np.int64)) or len(shingles)
 
 
-def _band(size: int) -> int:
-    band = 0
-    while size > SMALL * BAND**band:
-        band += 1
-    return band
+def sketch_bits(shingles: np.ndarray) -> tuple[np.ndarray, int]:
+    """The set bits of the long sketch, and how many of them must be sent."""
+    return mixed(shingles + np.uint64(1)), len(shingles) // 4 + 1
 
 
-def _blocks(shingles: np.ndarray, band: int) -> np.ndarray:
-    """The non-empty blocks of the parity sketch for one band of sizes, each as one hash."""
-    if band:
-        count = np.uint64(2 * SMALL * BAND**band)
-        block = (shingles >> np.uint64(32)) * count >> np.uint64(32)
-        order = np.argsort(block, kind="stable")
-        block = block[order]
-        firsts = np.flatnonzero(np.concatenate(([True], block[1:] != block[:-1])))
-        shingles = np.bitwise_xor.reduceat(shingles[order], firsts)
-    return mixed(shingles + np.uint64(band + 1))
+def short_sketch(shingles: np.ndarray) -> np.ndarray:
+    """The parity sketch of SKETCH_BITS bits, as 64-bit words."""
+    odd = np.bincount((shingles % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
 
 
-def sketch_keys(shingles: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
-    """For each band in which a partner may lie: all non-empty blocks, and how many of them must be sent."""
-    size = len(shingles)
-    if size:
-        for band in {_band(-(-3 * size // 4)), _band(size)}:
-            yield _blocks(shingles, band), size // 3 + 1
-
-
-def _count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
     for batch in batches:
         for shingles in shingle_sets(batch.column("text")):
-            for blocks, _ in sketch_keys(shingles):
-                np.add.at(counts, blocks >> np.uint64(64 - COUNTER_BITS), 1)
+            bits, _ = sketch_bits(shingles)
+            np.add.at(counts, bits >> np.uint64(64 - COUNTER_BITS), 1)
     used = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["counter", "n"])
 
@@ -120,17 +105,16 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), *columns], names)
 
 
-def _send_blocks(counts: np.ndarray):
+def _send_bits(counts: np.ndarray):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, ids, held = [], [], 0
             for shingles in shingle_sets(batch.column("text")):
-                name = set_id(shingles)
-                for blocks, needed in sketch_keys(shingles):
-                    rank = np.lexsort((blocks, counts[blocks >> np.uint64(64 - COUNTER_BITS)]))[:needed]
-                    keys.append(blocks[rank].view(np.int64))
-                    ids.append(np.full(len(rank), name, dtype=np.int64))
-                    held += len(rank)
+                bits, needed = sketch_bits(shingles)
+                rank = np.lexsort((bits, counts[bits >> np.uint64(64 - COUNTER_BITS)]))[:needed]
+                keys.append(bits[rank].view(np.int64))
+                ids.append(np.full(len(rank), set_id(shingles), dtype=np.int64))
+                held += len(rank)
                 if held > 1_000_000:
                     yield _pairs_batch(keys, ids)
                     keys, ids, held = [], [], 0
@@ -153,13 +137,41 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        bits = pa.array([short_sketch(s).tobytes() for s in shingle_sets(batch.column("text"))], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column("set_id"), batch.column("n_shingles"), bits], ["set_id", "n", "bits"])
+
+
+def _compare_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of texts of two parts that may be similar and lie in different components."""
+
+    def read(part) -> tuple[np.ndarray, ...]:
+        rows = part.values
+        bits = np.frombuffer(b"".join(rows.field("bits").to_pylist()), dtype=np.uint64).reshape(len(rows), -1)
+        return *(rows.field(k).to_numpy() for k in ("set_id", "root", "n")), bits
+
+    for batch in batches:
+        found = []
+        for left, right in zip(batch.column("part_a"), batch.column("part_b")):
+            (ids, roots, sizes, bits), (ids_b, roots_b, sizes_b, bits_b) = read(left), read(right)
+            for k in range(len(ids)):
+                near = np.flatnonzero(
+                    (roots_b != roots[k]) & (4 * np.minimum(sizes_b, sizes[k]) >= 3 * np.maximum(sizes_b, sizes[k]))
+                )
+                apart = np.bitwise_count(bits_b[near] ^ bits[k]).sum(axis=1, dtype=np.int64)
+                near = near[7 * apart <= sizes_b[near] + sizes[k]]
+                found.append(np.stack((np.minimum(ids_b[near], ids[k]), np.maximum(ids_b[near], ids[k]))))
+        pairs = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.zeros((2, 0), np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+
+
 def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of `pairs(a, b)` whose sets are similar enough."""
-    one = lambda side: texts.select(
-        F.col("set_id").alias(side), F.col("text").alias(f"text_{side}"), F.col("n_shingles").alias(f"n_{side}")
-    )
-    sized = pairs.join(one("a"), "a").join(one("b"), "b").filter("4 * least(n_a, n_b) >= 3 * greatest(n_a, n_b)")
-    return sized.select("a", "b", "text_a", "text_b").mapInArrow(_verify, "a long, b long")
+    size = lambda side: texts.select(F.col("set_id").alias(side), F.col("n_shingles").alias(f"n_{side}"))
+    one = lambda side: texts.select(F.col("set_id").alias(side), F.col("text").alias(f"text_{side}"))
+    sized = pairs.join(size("a"), "a").join(size("b"), "b").filter("4 * least(n_a, n_b) >= 3 * greatest(n_a, n_b)")
+    return sized.select("a", "b").join(one("a"), "a").join(one("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(_verify, "a long, b long")
 
 
 def near_duplicates(documents: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -172,11 +184,11 @@ def near_duplicates(documents: DataFrame, text: str = "text", doc_id: str = "doc
 
     # One counter per hash bucket: as many rows come back for any amount of texts.
     counts = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
-    for row in only_text.mapInArrow(_count_blocks, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).collect():
+    for row in only_text.mapInArrow(_count_bits, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).collect():
         counts[row["counter"]] = row["n"]
     by_set = Window.partitionBy("key").orderBy("set_id")
     met = (
-        only_text.mapInArrow(_send_blocks(counts), "key long, set_id long")
+        only_text.mapInArrow(_send_bits(counts), "key long, set_id long")
         .withColumns({"hub": F.min("set_id").over(by_set), "before": F.lag("set_id").over(by_set), "after": F.lead("set_id").over(by_set)})
         .filter("(before is null or before != set_id) and (set_id != hub or after != hub)")
         .select("key", "set_id", "hub")
@@ -193,21 +205,28 @@ def near_duplicates(documents: DataFrame, text: str = "text", doc_id: str = "doc
     links = _links(pairs, candidates).checkpoint()
     roots = components(links)
     left = met.filter("set_id != hub").select("key", "set_id")
-    while True:
-        left = _undecided(left, roots).checkpoint()
-        if left.isEmpty():
-            break
-        ranked = left.withColumn("rank", F.row_number().over(by_set))
-        hubs = ranked.filter(F.col("rank") <= AT_ONCE).select("key", F.col("set_id").alias("a"), F.col("root").alias("root_a"), F.col("rank").alias("rank_a"))
-        more = (
-            ranked.join(hubs, "key")
-            .filter("rank > rank_a and root != root_a")
-            .select(F.least("a", "set_id").alias("a"), F.greatest("a", "set_id").alias("b"))
-            .distinct()
-        )
-        links = links.union(_links(more, candidates)).checkpoint()
-        roots = components(links)
-        left = ranked.filter(F.col("rank") > AT_ONCE).select("key", "set_id")
+    ranked = _undecided(left, roots).withColumn("rank", F.row_number().over(by_set)).checkpoint()
+    firsts = ranked.filter(F.col("rank") <= AT_ONCE).select(
+        "key", F.col("set_id").alias("first"), F.col("root").alias("root_a"), F.col("rank").alias("rank_a")
+    )
+    more = ranked.join(firsts, "key").filter("rank > rank_a and root != root_a").select(F.col("first").alias("a"), F.col("set_id").alias("b"))
+    links = links.union(_links(more.distinct(), candidates)).checkpoint()
+    roots = components(links)
+
+    left = _undecided(ranked.filter(F.col("rank") > AT_ONCE).select("key", "set_id"), roots).checkpoint()
+    sketches = candidates.join(left.select("set_id").distinct(), "set_id").select("set_id", "n_shingles", "text")
+    members = left.join(sketches.mapInArrow(_sketches, "set_id long, n long, bits binary"), "set_id")
+    parts = (
+        members.withColumn("part", F.floor(F.row_number().over(by_set) / PART))
+        .groupBy("key", "part")
+        .agg(F.collect_list(F.struct("set_id", "root", "n", "bits")).alias("members"))
+        .checkpoint()
+    )
+    others = parts.select("key", F.col("part").alias("other"), F.col("members").alias("part_b"))
+    row = "array<struct<set_id:long,root:long,n:long,bits:binary>>"
+    facing = parts.join(others, "key").filter("part <= other").select(F.col("members").cast(row).alias("part_a"), F.col("part_b").cast(row))
+    last = facing.mapInArrow(_compare_parts, "a long, b long").distinct()
+    roots = components(links.union(_links(last, candidates)).checkpoint())
     grouped = described.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "root", F.when(F.col("n_shingles") > 0, F.coalesce("root", "set_id"))
     )
