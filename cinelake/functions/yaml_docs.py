@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -91,7 +92,9 @@ def load_single(content: bytes):
     try:
         return yaml.load(text, Loader=_Loader)
     except yaml.YAMLError as e:
-        raise Rejected("syntax", " ".join(str(e).split())[:500]) from None
+        raise Rejected("syntax", " ".join(str(e).split())) from None
+    except ValueError as e:  # a scalar spelled like a date that no calendar has
+        raise Rejected("date", str(e)) from None
 
 
 def _text_field(mapping: dict, key: str, where: str, required: bool = False) -> str | None:
@@ -174,7 +177,7 @@ def parse_movie_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
             except Rejected as e:
                 row = {"reason": e.reason, "message": str(e)}
             except Exception as e:  # any other failure rejects only this file
-                row = {"reason": "shape", "message": f"{type(e).__name__}: {e}"[:500]}
+                row = {"reason": "shape", "message": f"{type(e).__name__}: {e}"}
             row["path"] = path
             rows.append(row)
         yield pa.RecordBatch.from_pylist(rows, schema=DOCUMENT_ARROW)
@@ -224,8 +227,8 @@ def _jsonable(v):
         return [_jsonable(x) for x in v]
     if isinstance(v, (dt.date, dt.datetime)):
         return v.isoformat()
-    if isinstance(v, float) and v != v:
-        return None
+    if isinstance(v, float) and not math.isfinite(v):
+        return None  # JSON has no such number
     if isinstance(v, (str, int, float, bool)) or v is None:
         return v
     return str(v)
@@ -292,7 +295,7 @@ def _error_cell(path: str, message: str) -> dict:
         "text": None,
         "json": None,
         "truthy": None,
-        "error": message[:500],
+        "error": message,
         "record_keys": None,
     }
 
@@ -304,5 +307,8 @@ def parse_record_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         contents = batch.column("content").to_pylist()
         rows = []
         for path, content in zip(paths, contents):
-            rows.extend(record_cells(path, content))
+            try:
+                rows.extend(record_cells(path, content))
+            except Exception as e:  # whatever one file holds, the others still load
+                rows.append(_error_cell(path, f"shape: {type(e).__name__}: {e}"))
         yield pa.RecordBatch.from_pylist(rows, schema=RECORD_ARROW)

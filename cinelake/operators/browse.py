@@ -26,6 +26,7 @@ from cinelake.operators.cards import (
     check_page,
 )
 from cinelake.schema import Catalog
+from cinelake.session import shared_dir
 
 COMMENTARY_COLUMNS = ["commentary_id", "movie_id", "song_id", "commentary_type", "language", "commentary_text"]
 
@@ -174,15 +175,18 @@ def cast_movie_counts(catalog: Catalog, q: str | None = None, skip: int = 0, lim
     actors = catalog.cast_members.select("cast_id", "cast_name")
     if q:
         actors = actors.filter(contains("cast_name", q))
+    # The order needs names only, so the page is cut first and just its actors' movies are counted.
+    shared_dir(actors.sparkSession)
+    page = top_positions(actors, [F.col("cast_name").asc(), F.col("cast_id").asc()], skip, limit).checkpoint()
     linked = (
         catalog.movie_cast.select("cast_id", "movie_id")
+        .join(F.broadcast(page.select("cast_id")), "cast_id", "left_semi")
         .join(catalog.movies.select("movie_id"), "movie_id", "left_semi")
         .groupBy("cast_id")
         .agg(F.count_distinct("movie_id").alias("movie_count"))
     )
-    counted = actors.join(linked, "cast_id", "left").withColumn("movie_count", F.coalesce("movie_count", F.lit(0)).cast("long"))
-    return top_positions(counted, [F.col("cast_name").asc(), F.col("cast_id").asc()], skip, limit).select(
-        "cast_id", "cast_name", "movie_count", "position"
+    return page.join(linked, "cast_id", "left").select(
+        "cast_id", "cast_name", F.coalesce("movie_count", F.lit(0)).cast("long").alias("movie_count"), "position"
     )
 
 

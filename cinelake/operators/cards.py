@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.ranking import top_positions
 from cinelake.schema import Catalog
+from cinelake.session import shared_dir
 
 CARD_COLUMNS = ["movie_id", "movie_name", "release_date", "director", "producer", "music_director", "lyricist"]
 
@@ -58,7 +59,9 @@ def card_page(catalog: Catalog, movies: DataFrame, skip: int, limit: int) -> Dat
     links are aggregated; the page is bounded by `skip + limit` rows, which
     makes it safe to broadcast.
     """
-    page = top_positions(movies.select(*CARD_COLUMNS), [F.col("movie_name").asc(), F.col("movie_id").asc()], skip, limit)
+    shared_dir(movies.sparkSession)
+    # The page is read twice; without the checkpoint its search would run twice.
+    page = top_positions(movies.select(*CARD_COLUMNS), [F.col("movie_name").asc(), F.col("movie_id").asc()], skip, limit).checkpoint()
     casts = cast_strings(catalog, page, broadcast_ids=True)
     return page.join(casts, "movie_id", "left").select(*CARD_COLUMNS, "cast", "position")
 

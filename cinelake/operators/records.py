@@ -235,7 +235,8 @@ def typed_values(kind: Column, text: Column, json: Column, truthy: Column, colum
 
 def fits(kind: Column, text: Column, column_type: Column) -> Column:
     """Whether a value can be stored in a column of `column_type` (NULL always can)."""
-    long_ok = (kind == "int") | ((kind == "text") & text.rlike(_INTEGER_TEXT))
+    in_range = F.regexp_replace(F.trim(text), "_", "").try_cast("bigint").isNotNull()
+    long_ok = ((kind == "int") | ((kind == "text") & text.rlike(_INTEGER_TEXT))) & in_range
     double_ok = kind.isin("int", "float") | ((kind == "text") & text.rlike(_NUMBER_TEXT))
     return (
         (kind == "null")

@@ -36,7 +36,7 @@ def _prepared(commentaries: DataFrame) -> DataFrame:
     spelled = F.create_map(*[x for name in LANGUAGES for x in (F.lit(name.lower()), F.lit(name))])
     return commentaries.filter(F.length("commentary_text") > 0).select(
         "commentary_id",
-        F.element_at(spelled, F.lower(F.trim("language"))).alias("label_name"),
+        F.element_at(spelled, F.lower(F.regexp_replace("language", r"^\s+|\s+$", ""))).alias("label_name"),
         F.split(F.trim(text), r"\s+").alias("words"),
         F.split(F.regexp_replace(text, r"\s+", " "), "").alias("chars"),
     )

@@ -112,33 +112,17 @@ def load_report(parsed: DataFrame, stored: Catalog) -> DataFrame:
     )
 
 
-# Below this estimate the exact distinct count is taken instead: the set is
-# then small, so counting it exactly is cheap.
-EXACT_BELOW = 2000
+def load_report_approx(parsed: DataFrame, stored: Catalog, lg_entries: int = 14) -> DataFrame:
+    """`load_report` with a theta sketch's estimate of the distinct new movie names.
 
-
-def load_report_approx(parsed: DataFrame, stored: Catalog, rsd: float = 0.01) -> DataFrame:
-    """`load_report` with a HyperLogLog estimate of the distinct new movie names.
-
-    With `rsd` 0.01 the estimate is within 5% of the truth with overwhelming
-    probability; small counts, where that would still be several names off,
-    are counted exactly.
+    The sketch is exact up to 2^`lg_entries` names; beyond, it is off by less
+    than one percent most of the time.
     """
-    frame = _report_frame(parsed, stored)
-    approx = frame.agg(
-        F.count(F.lit(1)).alias("files_found"),
-        F.count_if("good").cast("long").alias("files_loaded"),
-        F.count_if(~F.col("good")).cast("long").alias("files_failed"),
-        F.approx_count_distinct("new_name", rsd).alias("new_movies_approx"),
-    )
-    row = approx.collect()[0]
-    if row["new_movies_approx"] >= EXACT_BELOW:
-        return approx
-    return frame.agg(
+    return _report_frame(parsed, stored).agg(
         F.count(F.lit(1)).alias("files_found"),
         F.count_if("good").cast("long").alias("files_loaded"),
         F.count_if(~F.col("good")).cast("long").alias("files_failed"),
-        F.count_distinct("new_name").alias("new_movies_approx"),
+        F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg("new_name", lg_entries)), F.lit(0)).cast("long").alias("new_movies_approx"),
     )
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from cinelake.operators import browse
 from cinelake.schema import Catalog
-from conftest import assert_same, data_dir, duck, rows_of
+from catalog_checks import assert_same, data_dir, duck, rows_of
 
 FLAT = [
     (browse.list_movies, browse.LIST_MOVIES_SQL),
@@ -82,23 +82,19 @@ def test_complete_movie(spark, catalog):
     out = browse.complete_movie(catalog)
     assert out.count() == con.execute("select count(distinct movie_name) from movies").fetchone()[0]
     rows = {r.movie_name: r for r in out.collect()}
-    first = con.execute(
-        "select movie_name, min(movie_id) from movies group by 1"
+    want = con.execute(
+        """
+        with first as (select movie_name, min(movie_id) as movie_id from movies group by 1)
+        select f.movie_name, f.movie_id,
+               (select list(c.cast_name order by c.cast_name) from (select distinct cast_id from movie_cast l where l.movie_id = f.movie_id)
+                join cast_members c using (cast_id)) as actors,
+               (select list([s.song_name, s.song_order::varchar] order by s.song_order nulls last, s.song_id)
+                from songs s join movies m using (movie_id) where m.movie_name = f.movie_name) as songs
+        from first f
+        """
     ).fetchall()
-    for name, mid in first[:50]:
-        assert rows[name].movie_id == mid
-        want_cast = [
-            r[0]
-            for r in con.execute(
-                "select c.cast_name from (select distinct movie_id, cast_id from movie_cast) l join cast_members c using (cast_id) "
-                "where l.movie_id = ? order by c.cast_name",
-                [mid],
-            ).fetchall()
-        ]
-        assert list(rows[name].cast) == want_cast
-        want_songs = con.execute(
-            "select s.song_name, s.song_order from songs s join movies m using (movie_id) where m.movie_name = ? "
-            "order by s.song_order nulls last, s.song_id",
-            [name],
-        ).fetchall()
-        assert [tuple(s) for s in rows[name].songs] == want_songs
+    for name, mid, actors, songs in want:
+        row = rows[name]
+        assert row.movie_id == mid
+        assert list(row.cast) == (actors or [])
+        assert [[s[0], None if s[1] is None else str(s[1])] for s in row.songs] == (songs or [])

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 import brute
 from cinelake.operators.change_log import apply_change_log
 from cinelake.schema import Catalog
-from conftest import data_dir
+from catalog_checks import data_dir
 
 
 def _compare(result, want):

@@ -7,7 +7,7 @@ import pytest
 import brute
 from cinelake.operators import changes, maintenance
 from cinelake.schema import Catalog
-from conftest import data_dir
+from catalog_checks import data_dir
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -84,7 +84,7 @@ SQL_CASES = [
 
 @pytest.mark.parametrize("name,sql", SQL_CASES, ids=[n for n, _ in SQL_CASES])
 def test_matches_expected_sql(spark, setup, name, sql):
-    from conftest import assert_same, duck
+    from catalog_checks import assert_same, duck
 
     folder, catalog, log = setup
     result = getattr(changes, name)(catalog, log)

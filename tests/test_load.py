@@ -14,7 +14,7 @@ from cinelake.plans import load_catalog as loads
 from cinelake.schema import FILES, Catalog
 from cinelake.sources.documents import good_documents, parse_documents
 from cinelake.sources.files import scan_yaml_depth, scan_yaml_dir
-from conftest import data_dir
+from catalog_checks import data_dir
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -126,3 +126,21 @@ def test_scans_follow_depth_rules(spark):
     assert [r.path for r in scan_yaml_dir(files, "file:/base").collect()] == ["file:/base/a.yaml"]
     order = [r.path for r in scan_yaml_depth(files, "file:/base", 0).orderBy("file_order").collect()]
     assert order == ["file:/base/1971/b.yaml", "file:/base/a.yaml"]
+
+
+def test_reports_agree(spark):
+    folder = data_dir("sf0.01")
+    stored = Catalog.read(spark, folder)
+    parsed = loads.parse_tree(spark.read.parquet(f"{folder}/movie_files.parquet"))
+    exact, estimate = loads.load_report(parsed, stored).first(), loads.load_report_approx(parsed, stored).first()
+    good = parsed.filter("reason is null").select("movie_name").distinct().collect()
+    known = {r.movie_name for r in stored.movies.select("movie_name").collect()}
+    assert exact.new_movies == estimate.new_movies_approx == len({r.movie_name for r in good} - known)
+    assert exact.files_found == exact.files_loaded + exact.files_failed == parsed.count()
+
+
+def test_estimate_of_many_new_movies(spark):
+    names = spark.range(60000).selectExpr("concat('film ', id) as movie_name", "cast(null as string) as reason")
+    parsed = names.withColumn("blocks", F.array().cast("array<struct<nested:array<string>>>"))
+    report = loads.load_report_approx(parsed, Catalog.read(spark, data_dir("sf0.001"))).first()
+    assert abs(report.new_movies_approx - 60000) < 3000

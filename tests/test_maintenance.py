@@ -7,7 +7,7 @@ import pytest
 from cinelake import jobs
 from cinelake.operators import maintenance
 from cinelake.sources import files
-from conftest import assert_same, data_dir, duck
+from catalog_checks import assert_same, data_dir, duck
 
 CASES = [
     (jobs.scan_yaml_dir, files.SCAN_YAML_DIR_SQL),

@@ -11,7 +11,7 @@ import brute
 from cinelake.operators import records as R
 from cinelake.plans import load_records as record_loads
 from cinelake.schema import FILES
-from conftest import data_dir
+from catalog_checks import data_dir
 
 
 def _value(row, pg_type):
@@ -104,3 +104,26 @@ def test_random_ids_are_fresh(spark):
     generated = [r.id for r in ids if r.generated]
     assert len(generated) == 2 and len(set(generated)) == 2 and all(len(g) == 36 for g in generated)
     assert sorted((r.id for r in ids if not r.generated), key=repr) == sorted([None, "42"], key=repr)
+
+
+def test_one_bad_file_stops_only_itself(spark):
+    # Made-up files, deliberately broken in four ways, beside a good one.
+    docs = {
+        "1.yaml": b"- {id: a, d: 2024-02-30}\n",
+        "2.yaml": b"- &x {id: a, d: *x}\n",
+        "3.yaml": b"- {id: \xff\xfe}\n",
+        "4.yaml": b"just a scalar\n",
+        "5.yaml": b"- {id: good, v: 1}\n",
+    }
+    prepared = record_loads.prepare(_files(spark, docs), repeatable_ids=True)
+    errors = {r.path.rsplit("/", 1)[1]: r.error for r in prepared.cells.filter("error is not null").collect()}
+    assert sorted(errors) == ["1.yaml", "2.yaml", "3.yaml", "4.yaml"] and errors["1.yaml"].startswith("date")
+    _, table = record_loads.load_records(spark, _files(spark, docs), repeatable_ids=True)
+    assert {r.id for r in table.collect()} == {"good"}
+
+
+def test_integer_out_of_range_rejects_its_record(spark):
+    # Made-up batch: v is a BIGINT column of the table, and the second record's v exceeds it.
+    docs = {"1.yaml": b"- {id: a, v: 1}\n", "2.yaml": b"- {id: b, v: 99999999999999999999, w: 7}\n- {id: c, v: 2}\n"}
+    _, table = record_loads.load_records(spark, _files(spark, docs), repeatable_ids=True)
+    assert {r.id for r in table.collect()} == {"a", "c"}
