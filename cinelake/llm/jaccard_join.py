@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from cinelake.llm.components import components
 from cinelake.llm.hashing import lower_ascii, mixed, slices, word_hashes
-from cinelake.session import shared_dir
+from cinelake.session import new_output_dir, shared_dir
 
 SHINGLE = 5
 #: Bits of the short sketches that large groups are compared by.
@@ -198,9 +198,11 @@ def near_duplicates(documents: DataFrame, text: str = "text", doc_id: str = "doc
 
     # One text for each set that meets another.
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    chosen = described.join(wanted, "set_id").groupBy("set_id", "n_shingles").agg(F.min(F.struct("doc_id", "text_key")).alias("row"))
-    same_row = texts["doc_id"].eqNullSafe(F.col("row.doc_id")) & (texts["text_key"] == F.col("row.text_key"))
-    candidates = texts.join(chosen, same_row).select("set_id", "n_shingles", "text").dropDuplicates(["set_id"]).checkpoint()
+    chosen = described.join(wanted, "set_id").groupBy("set_id", "n_shingles").agg(F.min("text_key").alias("text_key"))
+    once = texts.select("text_key", "text").join(chosen, "text_key").dropDuplicates(["text_key"])
+    path = new_output_dir(spark, "candidates")  # texts take less room as Parquet than in a checkpoint
+    once.select("set_id", "n_shingles", "text").write.parquet(path)
+    candidates = spark.read.parquet(path)
 
     links = _links(pairs, candidates).checkpoint()
     roots = components(links)
