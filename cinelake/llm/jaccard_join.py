@@ -137,10 +137,22 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
-def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         bits = pa.array([short_sketch(s).tobytes() for s in shingle_sets(batch.column("text"))], pa.binary())
-        yield pa.RecordBatch.from_arrays([batch.column("set_id"), batch.column("n_shingles"), bits], ["set_id", "n", "bits"])
+        yield batch.append_column("bits", bits)
+
+
+def _within_bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs whose short sketches differ in no more bits than those of similar sets can."""
+
+    def bits(column: pa.Array) -> np.ndarray:
+        return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint64).reshape(len(column), -1)
+
+    for batch in batches:
+        apart = np.bitwise_count(bits(batch.column("bits_a")) ^ bits(batch.column("bits_b"))).sum(axis=1, dtype=np.int64)
+        near = 7 * apart <= batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
+        yield batch.select(["a", "b"]).filter(pa.array(near))
 
 
 def _compare_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,11 +179,12 @@ def _compare_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of `pairs(a, b)` whose sets are similar enough."""
-    size = lambda side: texts.select(F.col("set_id").alias(side), F.col("n_shingles").alias(f"n_{side}"))
+    """Those of `pairs(a, b)` whose sets are similar enough; only pairs that sizes and sketches allow move texts."""
+    brief = lambda side: texts.select(*[F.col(c).alias(k) for c, k in (("set_id", side), ("n_shingles", f"n_{side}"), ("bits", f"bits_{side}"))])
     one = lambda side: texts.select(F.col("set_id").alias(side), F.col("text").alias(f"text_{side}"))
-    sized = pairs.join(size("a"), "a").join(size("b"), "b").filter("4 * least(n_a, n_b) >= 3 * greatest(n_a, n_b)")
-    return sized.select("a", "b").join(one("a"), "a").join(one("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(_verify, "a long, b long")
+    sized = pairs.join(brief("a"), "a").join(brief("b"), "b").filter("4 * least(n_a, n_b) >= 3 * greatest(n_a, n_b)")
+    near = sized.select("a", "b", "n_a", "n_b", "bits_a", "bits_b").mapInArrow(_within_bound, "a long, b long")
+    return near.join(one("a"), "a").join(one("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(_verify, "a long, b long")
 
 
 def near_duplicates(documents: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -201,7 +214,9 @@ def near_duplicates(documents: DataFrame, text: str = "text", doc_id: str = "doc
     chosen = described.join(wanted, "set_id").groupBy("set_id", "n_shingles").agg(F.min("text_key").alias("text_key"))
     once = texts.select("text_key", "text").join(chosen, "text_key").dropDuplicates(["text_key"])
     path = new_output_dir(spark, "candidates")  # texts take less room as Parquet than in a checkpoint
-    once.select("set_id", "n_shingles", "text").write.parquet(path)
+    once.select("set_id", "n_shingles", "text").mapInArrow(
+        _with_sketches, "set_id long, n_shingles long, text string, bits binary"
+    ).write.parquet(path)
     candidates = spark.read.parquet(path)
 
     links = _links(pairs, candidates).checkpoint()
@@ -216,8 +231,7 @@ def near_duplicates(documents: DataFrame, text: str = "text", doc_id: str = "doc
     roots = components(links)
 
     left = _undecided(ranked.filter(F.col("rank") > AT_ONCE).select("key", "set_id"), roots).checkpoint()
-    sketches = candidates.join(left.select("set_id").distinct(), "set_id").select("set_id", "n_shingles", "text")
-    members = left.join(sketches.mapInArrow(_sketches, "set_id long, n long, bits binary"), "set_id")
+    members = left.join(candidates.select("set_id", F.col("n_shingles").alias("n"), "bits"), "set_id")
     parts = (
         members.withColumn("part", F.floor(F.row_number().over(by_set) / PART))
         .groupBy("key", "part")
