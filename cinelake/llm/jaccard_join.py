@@ -28,10 +28,11 @@ itself, also where ids repeat or are NULL.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinelake.llm.components import components
@@ -187,8 +188,33 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return near.join(one("a"), "a").join(one("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(_verify, "a long, b long")
 
 
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete each step's shuffle files when the step ends, not when the driver next collects garbage."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def near_duplicates(documents: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """One row per input row: doc_id, n_shingles, component_id (the smallest doc_id reachable by links)."""
+    with _shuffles_released(documents.sparkSession):
+        described, roots = _grouped_sets(documents, text, doc_id)
+    grouped = described.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+        "root", F.when(F.col("n_shingles") > 0, F.coalesce("root", "set_id"))
+    )
+    smallest = grouped.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    return grouped.join(smallest, "root", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+    )
+
+
+def _grouped_sets(documents: DataFrame, text: str, doc_id: str) -> tuple[DataFrame, DataFrame]:
+    """The set of every row, and the component of every set that is linked with another; each step is checkpointed."""
     spark = documents.sparkSession
     shared_dir(spark)
     texts = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
@@ -242,14 +268,7 @@ def near_duplicates(documents: DataFrame, text: str = "text", doc_id: str = "doc
     row = "array<struct<set_id:long,root:long,n:long,bits:binary>>"
     facing = parts.join(others, "key").filter("part <= other").select(F.col("members").cast(row).alias("part_a"), F.col("part_b").cast(row))
     last = facing.mapInArrow(_compare_parts, "a long, b long").distinct()
-    roots = components(links.union(_links(last, candidates)).checkpoint())
-    grouped = described.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
-        "root", F.when(F.col("n_shingles") > 0, F.coalesce("root", "set_id"))
-    )
-    smallest = grouped.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return grouped.join(smallest, "root", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
-    )
+    return described, components(links.union(_links(last, candidates)).checkpoint())
 
 
 def _undecided(left: DataFrame, roots: DataFrame) -> DataFrame:
