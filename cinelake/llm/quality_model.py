@@ -97,21 +97,24 @@ def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, ["label", "buckets", "shares"])
 
 
-def train(labelled: DataFrame, label: str, text: str = "text", order: str = "doc_id", per_class: int = SAMPLE_PER_CLASS, seed: int = 7) -> QualityModel:
-    """Fit a model to rows whose `label` is 0 or 1.
-
-    At most `per_class` rows of each class are used, those whose hashed
-    `order` column comes first.  Without rows of both classes the model
-    answers with the share of the class that is there, or one half.
-    """
-    rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"), F.xxhash64(order).alias("o"))
-    samples = [rows.filter(F.col("label") == k).orderBy("o").limit(per_class).select("text", "label") for k in (0, 1)]
-    sample = samples[0].union(samples[1]).mapInArrow(_vectors, "label int, buckets binary, shares binary").collect()
-    classes = {r["label"] for r in sample}
+def _fit(seed: int):
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row: the trained model's weights and bias."""
+        docs = []
+        for batch in _vectors(batches):
+            for wanted, buckets, shares in zip(*(column.to_pylist() for column in batch.columns)):
+                docs.append((wanted, np.frombuffer(buckets, np.int32), np.frombuffer(shares, np.float32)))
+        model = _descend(docs, np.random.default_rng(seed))
+        yield pa.RecordBatch.from_arrays([pa.array([model.weights.tobytes()], pa.binary()), pa.array([model.bias])], ["weights", "bias"])
+
+    return fit
+
+
+def _descend(docs: list[tuple[int, np.ndarray, np.ndarray]], random: np.random.Generator) -> QualityModel:
+    """Stochastic gradient descent over texts given as (class, buckets, shares)."""
+    classes = {wanted for wanted, _, _ in docs}
     if len(classes) < 2:
         return QualityModel(np.zeros(1 << BUCKET_BITS, np.float32), 30.0 * (2 * classes.pop() - 1) if classes else 0.0)
-    docs = [(r["label"], np.frombuffer(r["buckets"], np.int32), np.frombuffer(r["shares"], np.float32)) for r in sample]
-    random = np.random.default_rng(seed)
     table = random.uniform(-0.1, 0.1, (1 << BUCKET_BITS, DIMENSIONS)).astype(np.float32)
     layer = random.uniform(-0.1, 0.1, (DIMENSIONS, 2)).astype(np.float32)
     bias = np.zeros(2, dtype=np.float32)
@@ -135,6 +138,22 @@ def train(labelled: DataFrame, label: str, text: str = "text", order: str = "doc
     return QualityModel((table @ (layer[:, 1] - layer[:, 0])).astype(np.float32), float(bias[1] - bias[0]))
 
 
+def train(labelled: DataFrame, label: str, text: str = "text", order: str = "doc_id", per_class: int = SAMPLE_PER_CLASS, seed: int = 7) -> QualityModel:
+    """Fit a model to rows whose `label` is 0 or 1.
+
+    At most `per_class` rows of each class are used, those whose hashed
+    `order` column comes first.  This bounded sample is trained on in one task,
+    which returns the weights alone.  Without rows of both classes the model
+    answers with the share of the class that is there, or one half.
+    """
+    rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"), F.xxhash64(order).alias("o"))
+    samples = [rows.filter(F.col("label") == k).orderBy("o").limit(per_class).select("text", "label") for k in (0, 1)]
+    fitted = samples[0].union(samples[1]).coalesce(1).mapInArrow(_fit(seed), "weights binary, bias double").first()
+    if fitted is None:  # an empty table has no partition to train in
+        return _descend([], np.random.default_rng(seed))
+    return QualityModel(np.frombuffer(fitted["weights"], np.float32), fitted["bias"])
+
+
 def with_quality(documents: DataFrame, model: QualityModel, text: str = "text", score: str = "score") -> DataFrame:
     """Add the model's score for every whole text; an existing column of that name is replaced."""
     shared = documents.sparkSession.sparkContext.broadcast(model)  # a table of fixed size
