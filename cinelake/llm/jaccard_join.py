@@ -180,14 +180,23 @@ def _compare_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of `pairs(a, b)` whose sets are similar enough; only pairs that sizes and sketches allow move texts."""
+    """Those of `pairs(a, b)` whose sets are similar enough; only texts of pairs that sizes and sketches allow move."""
     brief = lambda side: texts.select(*[F.col(c).alias(k) for c, k in (("set_id", side), ("n_shingles", f"n_{side}"), ("bits", f"bits_{side}"))])
     one = lambda side: texts.select(F.col("set_id").alias(side), F.col("text").alias(f"text_{side}"))
     sized = pairs.join(brief("a"), "a").join(brief("b"), "b").filter("4 * least(n_a, n_b) >= 3 * greatest(n_a, n_b)")
-    near = sized.select("a", "b", "n_a", "n_b", "bits_a", "bits_b").mapInArrow(_within_bound, "a long, b long")
+    near = _stored(sized.select("a", "b", "n_a", "n_b", "bits_a", "bits_b").mapInArrow(_within_bound, "a long, b long"), "near-pairs")
+    needed = near.select(F.explode(F.array("a", "b")).alias("set_id"))
+    texts = texts.join(needed, "set_id", "left_semi")
     return near.join(one("a"), "a").join(one("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(_verify, "a long, b long")
 
 
+def _stored(rows: DataFrame, label: str) -> DataFrame:
+    """The rows as a Parquet table: smaller than a checkpoint, and Spark knows its size when it plans joins."""
+    path = new_output_dir(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 @contextmanager
 def _shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Let Spark delete each step's shuffle files when the step ends, not when the driver next collects garbage."""
@@ -214,41 +223,40 @@ def near_duplicates(documents: DataFrame, text: str = "text", doc_id: str = "doc
 
 
 def _grouped_sets(documents: DataFrame, text: str, doc_id: str) -> tuple[DataFrame, DataFrame]:
-    """The set of every row, and the component of every set that is linked with another; each step is checkpointed."""
+    """The set of every row, and the component of every set that is linked with another; each step is written."""
     spark = documents.sparkSession
     shared_dir(spark)
     texts = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
     only_text = texts.select("text")
-    described = texts.mapInArrow(_describe, "doc_id long, text_key long, n_shingles long, set_id long").checkpoint()
+    described = _stored(texts.mapInArrow(_describe, "doc_id long, text_key long, n_shingles long, set_id long"), "text-sets")
 
     # One counter per hash bucket: as many rows come back for any amount of texts.
     counts = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
     for row in only_text.mapInArrow(_count_bits, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).collect():
         counts[row["counter"]] = row["n"]
     by_set = Window.partitionBy("key").orderBy("set_id")
-    met = (
+    met = _stored(
         only_text.mapInArrow(_send_bits(counts), "key long, set_id long")
         .withColumns({"hub": F.min("set_id").over(by_set), "before": F.lag("set_id").over(by_set), "after": F.lead("set_id").over(by_set)})
         .filter("(before is null or before != set_id) and (set_id != hub or after != hub)")
-        .select("key", "set_id", "hub")
-        .checkpoint()
+        .select("key", "set_id", "hub"),
+        "shared-bits",
     )
-    pairs = met.filter("set_id != hub").select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct().checkpoint()
+    pairs = _stored(met.filter("set_id != hub").select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct(), "pairs")
 
     # One text for each set that meets another.
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     chosen = described.join(wanted, "set_id").groupBy("set_id", "n_shingles").agg(F.min("text_key").alias("text_key"))
-    once = texts.select("text_key", "text").join(chosen, "text_key").dropDuplicates(["text_key"])
-    path = new_output_dir(spark, "candidates")  # texts take less room as Parquet than in a checkpoint
-    once.select("set_id", "n_shingles", "text").mapInArrow(
-        _with_sketches, "set_id long, n_shingles long, text string, bits binary"
-    ).write.parquet(path)
-    candidates = spark.read.parquet(path)
+    once = texts.select("text_key", "text").dropDuplicates(["text_key"]).join(chosen, "text_key")  # copies go before texts move
+    candidates = _stored(
+        once.select("set_id", "n_shingles", "text").mapInArrow(_with_sketches, "set_id long, n_shingles long, text string, bits binary"),
+        "candidates",
+    )
 
     links = _links(pairs, candidates).checkpoint()
     roots = components(links)
     left = met.filter("set_id != hub").select("key", "set_id")
-    ranked = _undecided(left, roots).withColumn("rank", F.row_number().over(by_set)).checkpoint()
+    ranked = _stored(_undecided(left, roots).withColumn("rank", F.row_number().over(by_set)), "undecided")
     firsts = ranked.filter(F.col("rank") <= AT_ONCE).select(
         "key", F.col("set_id").alias("first"), F.col("root").alias("root_a"), F.col("rank").alias("rank_a")
     )
