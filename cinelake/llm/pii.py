@@ -1,16 +1,18 @@
 r"""Replace personal data by surrogates that keep its type, form and identity.
 
 Found are e-mail addresses, phone numbers, card numbers, IPv4 addresses and
-names after a title (Mr, Mrs, Herr, Frau, Señora, ...).  Every distinct entity
-gets one surrogate for the whole corpus, drawn from a keyed digest of the
+names after titles (Mr, Dr., Frau Prof., Señora, ...).  Where a text names
+somebody so, the parts of the name are replaced in all of the text, also without
+the title.  Every distinct entity, each part of a name being one, gets one surrogate for the whole corpus, drawn from a keyed digest of the
 entity, so its mentions still belong together and nobody without the key can
 compute or reverse the choice:
 
 * digits become digits and letters letters of the same case; punctuation,
   lengths and country codes stay, card numbers get a valid check digit, and
   addresses valid parts;
-* names keep their title and so their gender, and are built from syllables of
-  their own script.
+* names keep their titles and so their gender, and are built from syllables of
+  their own script, part by part: "Mrs Anna Miller", "Mrs Miller" and "Miller"
+  still belong together.
 
 Mentions written differently (case of an address, punctuation of a number) are
 one entity.  Surrogates are checked against each other and against the real
@@ -29,17 +31,37 @@ from pyspark.sql import functions as F
 from cinelake.llm.columns import let
 from cinelake.session import shared_dir
 
-TITLES = r"Mrs|Mr|Ms|Miss|Mister|Herr|Frau|Madame|Monsieur|Señora|Señor|Г-жа|Г-н"
+TITLES = (
+    r"Mrs|Mr|Ms|Mx|Miss|Mister|Dr|Doctor|Prof|Professor|Rev|Reverend|Sir|Lady|Lord|Dame|Herr|Herrn|Frau|Fräulein|Doktor"
+    r"|Madame|Mme|Mademoiselle|Mlle|Monsieur|Docteur|Professeur|Señora|Señorita|Señor|Sra|Srta|Sr|Dra|Doña|Don"
+    r"|Г-жа|Г-н|г-жа|г-н|Госпожа|Господин|госпожа|господин|Доктор|Профессор"
+)
+#: Rules most places out before the titles are tried one by one.
+_BEFORE_TITLE = r"(?=[MDPRSLHFГгДП])(?<!\p{L})"
+TITLE = rf"(?:(?:{TITLES})(?:\. ?| ))+"
+#: Small words inside of names; they stay.
+PARTICLES = ["van", "von", "der", "den", "ten", "ter", "zu", "zur", "de", "del", "della", "di", "da", "do", "dos", "du", "la", "le", "el", "al", "bin", "ibn", "ben", "y"]
+#: Capitalised words that begin the next sentence rather than go on with a name.
+_NO_NAME = r"(?!(?:The|He|She|It|They|We|I|You|His|Her|This|That|And|But|In|On|At|Er|Sie|Es|Und|Il|Elle|Et|Ella|Он|Она|И)(?![\p{L}'’-]))"
+_PART = r"(?:\p{Lu}\.(?= ?\p{Lu})|(?:[dl]['’])?\p{Lu}[\p{L}\p{M}]*+(?:['’-](?!s(?!\p{L}))[\p{L}\p{M}]++)*+)"
+_SMALL = rf"(?:(?:{'|'.join(PARTICLES)}) ){{0,3}}"
+_END = r"(?![0-9A-Za-z])"
 KINDS = {
     "email": r"(?<![A-Za-zÀ-ÖØ-öø-ÿ0-9._%+-])[A-Za-zÀ-ÖØ-öø-ÿ0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
-    "name": rf"(?<!\p{{L}})(?:{TITLES})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
+    "name": rf"{_BEFORE_TITLE}{TITLE}{_SMALL}{_NO_NAME}{_PART}(?: ?{_SMALL}(?<=[ .]){_NO_NAME}{_PART}){{0,5}}",
     "ip": r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])",
-    "card": r"(?<![0-9A-Za-z])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![0-9A-Za-z])",
-    "phone": r"(?<![0-9A-Za-z])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-][0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9A-Za-z])",
+    "card": rf"(?<![0-9A-Za-z])[0-9]{{4}}(?:[ -]?[0-9]{{4}}){{2}}[ -]?[0-9]{{1,7}}{_END}",
+    "phone": r"(?=[+(0-9])(?<![0-9A-Za-z])(?:"
+    rf"(?:\+[0-9]{{1,3}}[ .-]?)?(?:\([0-9]{{2,4}}\)[ .-]?|[0-9]{{2,4}}[ .-])[0-9]{{3,4}}[ .-]?[0-9]{{3,4}}{_END}"
+    rf"|\+[0-9]{{8,15}}{_END}"
+    rf"|\+[0-9]{{1,3}}[ .-]?(?:\(0\) ?)?\(?[0-9]{{1,4}}\)?(?:[ .-]?[0-9]{{2,4}}){{2,5}}{_END}"
+    rf"|0[1-9](?:(?: [0-9]{{2}}){{4}}|(?:\.[0-9]{{2}}){{4}}|(?:-[0-9]{{2}}){{4}}){_END})",
 }
 ANY = "|".join(f"(?:{p})" for p in KINDS.values())
 #: Cheap to look for, and in every text that holds an entity.
-HINT = rf"[0-9@]|(?:{TITLES})\.? \p{{Lu}}"
+HINT = rf"[0-9@]|{_BEFORE_TITLE}(?:{TITLES})[. ]"
+#: Country calling codes: one, two or three digits.
+CALLING_CODE = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
 SYLLABLES = {
     "latin": ["ba", "den", "fi", "gor", "hal", "jo", "kas", "lin", "mar", "nel", "or", "pet", "ri", "sol", "tam", "vik"],
     "cyrillic": ["ба", "ден", "фи", "гор", "хал", "жо", "кас", "лин", "мар", "нел", "ор", "пет", "ри", "сол", "там", "вик"],
@@ -89,16 +111,33 @@ def _with_check_digit(digits: Column) -> Column:
     return F.concat(F.substring(digits, F.lit(1), n - 1), F.pmod(-total, F.lit(10)).cast("string"))
 
 
-def _name(entity: Column, seed: Column) -> Column:
-    def word(place: int) -> Column:
-        parts = []
-        for script in SYLLABLES:
-            table = F.array(*[F.lit(s) for s in SYLLABLES[script]])
-            parts.append(F.initcap(F.concat(*[F.get(table, _drawn(seed, F.lit(10 * place + k), 16)) for k in range(3 + place)])))
-        return F.when(entity.rlike(r"\p{IsCyrillic}"), parts[1]).otherwise(parts[0])
+def _runs(text: Column) -> Column:
+    """The text cut where letters begin and end."""
+    return F.split(text, r"(?<=[\p{L}\p{M}])(?![\p{L}\p{M}])|(?<![\p{L}\p{M}])(?=[\p{L}\p{M}])", -1)
 
-    title = F.regexp_extract(entity, r"^\S+", 0)
-    return F.concat_ws(" ", F.initcap(title), word(0), F.when(F.size(F.split(entity, " ")) > 2, word(1)))
+
+def _name_parts(mention: Column) -> Column:
+    """The parts of a name in lower case, without titles and particles."""
+    parts = F.transform(_runs(F.regexp_replace(mention, f"^{TITLE}", "")), lambda p: F.lower(p))
+    return F.array_distinct(F.filter(parts, lambda p: p.rlike(r"\p{L}") & ~p.isin(PARTICLES)))
+
+
+def _renamed(part: Column, new: Column) -> Column:
+    """The surrogate of a part of a name in the part's case; NULL if it has none."""
+    drawn = F.try_element_at(new, F.lower(part))
+    return (
+        F.when(part == F.lower(part), drawn).when((part == F.upper(part)) & (F.length(part) > 1), F.upper(drawn)).otherwise(F.initcap(drawn))
+    )
+
+
+def _name(entity: Column, seed: Column, attempt: Column) -> Column:
+    """A made-up part of a name, longer at each attempt so that there is one for every entity."""
+    names = []
+    for script in SYLLABLES:
+        table = F.array(*[F.lit(s) for s in SYLLABLES[script]])
+        syllables = F.transform(F.sequence(F.lit(1), attempt + 4), lambda k: F.get(table, _drawn(seed, k, 16)))
+        names.append(F.array_join(syllables, ""))
+    return F.when(entity.rlike(r"\p{IsCyrillic}"), names[1]).otherwise(names[0])
 
 
 def surrogate(kind: Column, entity: Column, attempt: Column, key: str) -> Column:
@@ -110,7 +149,8 @@ def surrogate(kind: Column, entity: Column, attempt: Column, key: str) -> Column
     return (
         F.when(kind == "email", email)
         .when(kind == "ip", address)
-        .when(kind == "name", _name(entity, seed))
+        .when(kind == "name", _name(entity, seed, attempt))
+        .when(kind == "initial", F.substring(_name(entity, seed, attempt), 1, 1))
         .when(kind == "card", _with_check_digit(_alike(entity, seed)))
         .otherwise(_alike(entity, seed))
     )
@@ -118,7 +158,7 @@ def surrogate(kind: Column, entity: Column, attempt: Column, key: str) -> Column
 
 def _written(kind: Column, mention: Column, drawn: Column) -> Column:
     """A surrogate in the form of the mention: its punctuation, country code and case."""
-    code = F.length(F.regexp_replace(F.regexp_extract(mention, r"^\+[0-9]{1,3}(?=[ .-])", 0), "[^0-9]", ""))
+    code = F.length(F.regexp_replace(F.regexp_extract(mention, CALLING_CODE, 0), "[^0-9]", ""))
     before = lambda i: F.length(F.regexp_replace(F.substring(mention, F.lit(1), i), "[^0-9]", ""))
     digits = F.array_join(
         F.transform(
@@ -129,19 +169,19 @@ def _written(kind: Column, mention: Column, drawn: Column) -> Column:
     )
     return (
         F.when(kind.isin("card", "phone"), digits)
-        .when((mention == F.upper(mention)) & (kind != "ip"), F.upper(drawn))
+        .when((mention == F.upper(mention)) & (kind == "email"), F.upper(drawn))
         .otherwise(drawn)
     )
 
 
 def surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """(kind, entity) with a `surrogate` that no other entity has and that is no entity itself."""
+    """(kind, entity) with a `surrogate` that no other entity has and that is no entity itself; initials may share theirs."""
     known = entities.select("kind", "entity").distinct().withColumn("attempt", F.lit(0)).checkpoint()
     while True:
         drawn = known.withColumn("surrogate", surrogate(F.col("kind"), F.col("entity"), F.col("attempt"), key)).checkpoint()
         owner = drawn.groupBy("kind", "surrogate").agg(F.min(F.struct("attempt", "entity")).alias("owner"), F.count("*").alias("n"))
         real = known.select("kind", F.col("entity").alias("surrogate"), F.lit(True).alias("real"))
-        clash = owner.join(real, ["kind", "surrogate"], "left").filter("n > 1 or real").withColumn("owner", F.expr("if(real, null, owner.entity)"))
+        clash = owner.join(real, ["kind", "surrogate"], "left").filter("(n > 1 or real) and kind != 'initial'").withColumn("owner", F.expr("if(real, null, owner.entity)"))
         clash = clash.select("kind", "surrogate", "owner").checkpoint()
         if clash.isEmpty():
             return drawn.select("kind", "entity", "surrogate")
@@ -151,7 +191,7 @@ def surrogates(entities: DataFrame, key: str) -> DataFrame:
 
 
 def pseudonymized(documents: DataFrame, key: str, text: str = "text") -> DataFrame:
-    """The rows with their entities replaced in `text`, and `entities`: how many mentions were.
+    """The rows with their entities replaced in `text`, and `entities`: how many mentions were, later parts of names included.
 
     An existing column `entities` is replaced; all other columns stay.
     """
@@ -167,16 +207,33 @@ def pseudonymized(documents: DataFrame, key: str, text: str = "text") -> DataFra
         .select(own.alias("_own"), F.explode(F.array_distinct("_mentions")).alias("mention"))
         .distinct()
         .withColumn("kind", kind_of(F.col("mention")))
+        .withColumn("mention", F.explode(F.when(F.col("kind") == "name", _name_parts(F.col("mention"))).otherwise(F.array("mention"))))
+        .distinct()
+        .withColumn("kind", F.when((F.col("kind") == "name") & (F.length("mention") == 1), "initial").otherwise(F.col("kind")))
         .withColumn("entity", _entity(F.col("kind"), F.col("mention")))
         .checkpoint()
     )
     written = listed.join(surrogates(listed, key), ["kind", "entity"]).withColumn("new", _written(F.col("kind"), F.col("mention"), F.col("surrogate")))
     maps = written.groupBy("_own").agg(F.map_from_entries(F.collect_list(F.struct("mention", "new"))).alias("_new"))
     replaced = found.filter(F.size("_mentions") > 0).withColumn("_own", own).join(maps, "_own")
-    gaps = F.split(F.col(text), ANY, -1)
-    pieces = F.zip_with(gaps, "_mentions", lambda gap, m: F.concat(gap, F.coalesce(F.try_element_at("_new", m), F.lit(""))))
-    kept = lambda df, value: df.select(*[value.alias(c) if c == text else F.col(c) for c in columns], F.size("_mentions").alias("entities"))
-    return kept(replaced, F.array_join(pieces, "")).union(kept(found.filter(F.size("_mentions") == 0), F.col(text)))
+    new, title = F.col("_new"), lambda m: F.regexp_extract(m, f"^{TITLE}", 0)
+    replaced = replaced.withColumn("_named", F.explode(F.array(F.exists("_mentions", lambda m: title(m) != ""))))
+    named = F.col("_named")
+    later = lambda p: F.when((p != F.lower(p)) & (F.length(p) > 1), _renamed(p, new))
+    # Between the mentions, only texts with a name are cut into words.
+    gaps = F.transform(F.split(F.col(text), ANY, -1), lambda gap: F.when(named, _runs(gap)).otherwise(F.array(gap)))
+    whole_name = lambda m: F.concat(
+        title(m), F.array_join(F.transform(_runs(F.substring(m, F.length(title(m)) + 1, F.length(m))), lambda p: F.coalesce(_renamed(p, new), p)), "")
+    )
+    replaced = replaced.withColumn("_gaps", F.explode(F.array(gaps)))
+    gap_text = lambda gap: F.when(named, F.array_join(F.transform(gap, lambda p: F.coalesce(later(p), p)), "")).otherwise(gap[0])
+    mention_text = lambda m: F.when(m.isNull(), "").when(title(m) != "", whole_name(m)).otherwise(F.try_element_at(new, m))
+    pieces = F.zip_with("_gaps", "_mentions", lambda gap, m: F.concat(gap_text(gap), mention_text(m)))
+    again = F.when(named, F.size(F.filter(F.flatten("_gaps"), lambda p: later(p).isNotNull()))).otherwise(0)
+    kept = lambda df, value, n: df.select(*[value.alias(c) if c == text else F.col(c) for c in columns], n.alias("entities"))
+    return kept(replaced, F.array_join(pieces, ""), F.size("_mentions") + again).union(
+        kept(found.filter(F.size("_mentions") == 0), F.col(text), F.lit(0))
+    )
 
 
 def pseudonymized_texts(documents: DataFrame, key: str = "change-me") -> DataFrame:
