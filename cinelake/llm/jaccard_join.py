@@ -1,18 +1,20 @@
-"""Near-duplicate texts: a similarity join on word shingles by parity sketches.
-
-A text's set is its distinct five-word shingles.  Its parity sketch is a string
-of bits: every shingle flips one, so two sketches differ in at most as many
-bits as the sets have elements not in common.  Two sets with a Jaccard
-similarity of 0.75 or more have at most a seventh of their joint size not in
-common, which bounds the Hamming distance of their sketches.
-
-Candidates come from the pigeonhole principle on a sketch of 2^64 bits, whose
-blocks are its set bits: with at most a quarter of a text's own bits missing in
-its partner, any quarter of them plus one includes a bit that the partner has,
-too.  All texts choose theirs by one common order, rarest first, so passages
-that many texts share are sent only by texts that consist of little else.
-
-Texts that meet on a bit are compared exactly, but not all with all: each is
+"""Near-duplicate texts: a similarity join on word shingles by prefix filtering and parity sketches.
+
+A text's set is its distinct five-word shingles.  Candidates come from prefix
+filtering on the shingles' hashes: with at most a quarter of a text's own
+shingles missing in its partner, any quarter of them plus one includes one that
+the partner has, too.  All texts choose theirs by one common order, rarest
+first, so passages that many texts share are sent only by texts that consist of
+little else.  Blocks of a parity sketch would let all texts meet that share a
+long passage, which makes groups of thousands of texts to compare.
+
+Parity sketches serve as a filter on the candidates.  A sketch is a string of
+bits: every shingle flips one, so two sketches differ in at most as many bits
+as the sets have elements not in common.  Two sets with a Jaccard similarity of
+0.75 or more have at most a seventh of their joint size not in common, which
+bounds the Hamming distance of their sketches.
+
+Texts that meet on a hash are compared exactly, but not all with all: each is
 compared with the first texts of its group, and only groups whose texts still
 belong to different components go on.  Those are cut into parts of bounded
 size, and parts are held against each other by short parity sketches; just the
@@ -78,7 +80,7 @@ def set_id(shingles: np.ndarray) -> int:
 
 
 def sketch_bits(shingles: np.ndarray) -> tuple[np.ndarray, int]:
-    """The set bits of the long sketch, and how many of them must be sent."""
+    """The hashes that candidates are found by, one for each shingle, and how many of them must be sent."""
     return mixed(shingles + np.uint64(1)), len(shingles) // 4 + 1
 
 
