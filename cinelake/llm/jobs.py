@@ -1,7 +1,8 @@
 """Runnable corpus jobs: each takes a session and the folder holding the tables.
 
-The folder holds `documents` (doc_id, text, lang, source, n_chars) and
-`labels` (doc_id, quality, toxic) as Parquet tables.  Every job reads whole
+The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels`
+(doc_id, quality, toxic) and `embeddings` (vec_id, embedding, label) as Parquet
+tables.  Every job reads whole
 tables and returns its full result.
 """
 
@@ -11,7 +12,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelake.llm import jaccard_join, packing, pii, piece_codec, quality_model, quality_rules, secret_scan, toxicity
+from cinelake.llm import (
+    jaccard_join,
+    packing,
+    pii,
+    piece_codec,
+    quality_model,
+    quality_rules,
+    secret_scan,
+    toxicity,
+    vector_codes,
+    whitening,
+)
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -22,6 +34,10 @@ def _labels(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/labels.parquet")
 
 
+def _embeddings(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(f"{root}/embeddings.parquet")
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """How good each document is, by a model trained on the labels."""
     return quality_model.quality_scores(_documents(spark, root), _labels(spark, root))
@@ -60,3 +76,13 @@ def document_packing(spark: SparkSession, root: str) -> DataFrame:
 def document_rules(spark: SparkSession, root: str) -> DataFrame:
     """Counts behind the quality rules and each document's verdict."""
     return quality_rules.quality_report(_documents(spark, root))
+
+
+def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Short codes for all embeddings, with what each code loses."""
+    return vector_codes.code_report(_embeddings(spark, root))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """All embeddings on their four main directions, each scaled to unit variance."""
+    return whitening.whitened_vectors(_embeddings(spark, root))

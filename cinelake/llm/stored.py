@@ -1,0 +1,14 @@
+"""Intermediate tables of a job, as Parquet in the shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from cinelake.session import new_output_dir
+
+
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """The rows as a Parquet table: smaller than a checkpoint, and Spark knows its size when it plans joins."""
+    path = new_output_dir(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
