@@ -109,6 +109,8 @@ def right_vectors(diagonal: np.ndarray, above: np.ndarray, squares: np.ndarray)
         down, up, remains = _twisted(diagonal, above, square)
         best, most = np.eye(n)[:, 0], -1.0
         for twist in np.argsort(np.abs(remains), kind="stable"):
+            if most > 1e-4 and abs(remains[twist]) > 1e-6 * square:
+                break  # what follows belongs to other values
             z = np.zeros(n)
             z[twist] = 1.0
             for k in range(twist - 1, -1, -1):

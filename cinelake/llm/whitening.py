@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,7 +74,7 @@ def _packed(matrix: np.ndarray) -> list[bytes]:
 
 def _unpacked(rows: pa.Array, dimensions: int) -> np.ndarray:
     """The vectors of packed rows, in any order."""
-    sizes = pa.compute.binary_length(rows).to_numpy()
+    sizes = pc.binary_length(rows).to_numpy()
     found = []
     for size in np.unique(sizes):
         alike = rows.filter(pa.array(sizes == size)).to_pylist()
