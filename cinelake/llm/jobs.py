@@ -1,8 +1,8 @@
 """Runnable corpus jobs: each takes a session and the folder holding the tables.
 
 The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels`
-(doc_id, quality, toxic) and `embeddings` (vec_id, embedding, label) as Parquet
-tables.  Every job reads whole
+(doc_id, quality, toxic), `embeddings` (vec_id, embedding, label) and `pages`
+(page_id, url, html) as Parquet tables.  Every job reads whole
 tables and returns its full result.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cinelake.llm import (
     jaccard_join,
     packing,
+    page_text,
     pii,
     piece_codec,
     quality_model,
@@ -86,3 +87,8 @@ def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """All embeddings on their four main directions, each scaled to unit variance."""
     return whitening.whitened_vectors(_embeddings(spark, root))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.extracted_texts(spark.read.parquet(f"{root}/pages.parquet"))
