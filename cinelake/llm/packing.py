@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.functions.ranking import global_positions
-from cinelake.llm.pretokens import PreTokens
+from cinelake.llm.pretokens import shared_table
 from cinelake.session import shared_dir
 
 CAPACITY = 1024
@@ -46,7 +46,7 @@ def tokenized_pieces(documents: DataFrame, tokenizer_file: str, capacity: int =
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, end = PreTokens(tokenizer_file), end_id.to_bytes(4, "little")
+        table, end = shared_table(tokenizer_file), end_id.to_bytes(4, "little")
         for batch in batches:
             ids, rows = [], []
             for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):

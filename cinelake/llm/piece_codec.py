@@ -3,7 +3,7 @@
 SentencePiece marks blanks and then segments a text into pieces.  In a
 vocabulary where no piece has a mark after another character, no piece runs
 from one marked word into the next, so every marked word is segmented on its
-own.  Each distinct one is encoded and decoded once per task, in batches, and
+own.  Each distinct one is encoded and decoded once per worker process, in batches, and
 a text's ids are those of its words, joined by position.
 
 The results equal the library's own for whole texts.  NULL counts as empty,
@@ -16,13 +16,14 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
 MARK = "▁"
-#: Distinct words that a task remembers before it starts anew.
+#: Distinct words that a worker remembers before it starts anew.
 REMEMBERED = 400_000
 _CHUNKS = re.compile(" *[^ ]+| +$")
 
@@ -65,11 +66,17 @@ class ChunkTable:
             yield ",".join([f[0] for f in found]), sum([f[1] for f in found]), "".join([f[2] for f in found])[1:]
 
 
+@cache
+def shared_table(model_file: str) -> ChunkTable:
+    """The worker process's table for a vocabulary: later tasks go on with the words that earlier ones learned."""
+    return ChunkTable(model_file)
+
+
 def encoded(documents: DataFrame, model_file: str) -> DataFrame:
     """(doc_id, ids, decoded): every whole text's piece ids and what they decode to."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = ChunkTable(model_file)
+        table = shared_table(model_file)
         for ids, found in _coded(batches, table):
             numbers = [[int(i) for i in f[0].split(",")] if f[0] else [] for f in found]
             yield pa.RecordBatch.from_arrays(
@@ -93,7 +100,7 @@ def encoding_report(documents: DataFrame, tokenizer_dir: str | None = None) -> D
     digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = ChunkTable(model_file)
+        table = shared_table(model_file)
         for ids, found in _coded(batches, table):
             columns = [pa.array([f[1] for f in found], pa.int64()), pa.array([digest(f[0]) for f in found]), pa.array([digest(f[2]) for f in found])]
             yield pa.RecordBatch.from_arrays([ids, *columns], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])

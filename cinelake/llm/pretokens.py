@@ -2,12 +2,13 @@
 
 A byte-level BPE splits a text into pre-tokens by a fixed pattern and merges
 only inside them.  Texts repeat their pre-tokens, so each distinct one is
-encoded once per task and looked up from then on.
+encoded once per worker process and looked up from then on.
 """
 
 from __future__ import annotations
 
 import re
+from functools import cache
 
 import regex
 from tokenizers import Tokenizer
@@ -19,7 +20,7 @@ _GENERAL = regex.compile(PATTERN)
 _LATIN = re.compile(r"""'(?:s|t|re|ve|m|ll|d)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+""")
 _IS_LATIN = re.compile(r"[\t\n\r\x20-\x7eÀ-ÖØ-öø-ʯ]*")
 
-#: Pre-tokens that a task remembers before it starts anew.
+#: Pre-tokens that a worker remembers before it starts anew.
 REMEMBERED = 400_000
 
 
@@ -45,8 +46,24 @@ class PreTokens(dict):
         ids = self[piece] = self._encode(piece)
         return ids
 
+    def has_special(self, text: str) -> bool:
+        return any(s in text for s in self._special)
+
+    def split(self, text: str) -> list[str]:
+        """A text's pre-tokens; a special token's string is one of its own."""
+        if not self.has_special(text):
+            return splitter(text).findall(text)
+        parts = re.split(f"({'|'.join(map(re.escape, self._special))})", text)
+        return [piece for k, part in enumerate(parts) for piece in ([part] if k % 2 else splitter(part).findall(part))]
+
     def encode(self, text: str) -> bytes:
         """The ids of a whole text; a special token's string in it is that token."""
-        if any(s in text for s in self._special):
+        if self.has_special(text):
             return self._encode(text)
         return b"".join(map(self.__getitem__, splitter(text).findall(text)))
+
+
+@cache
+def shared_table(tokenizer_file: str) -> PreTokens:
+    """The worker process's table for a vocabulary: later tasks go on with what earlier ones encoded."""
+    return PreTokens(tokenizer_file)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cinelake.llm.pretokens import PreTokens, splitter
+from cinelake.llm.pretokens import PreTokens, shared_table, splitter
 
 LEAF = 64
 #: How far past its end a pre-token's pattern looks.
@@ -39,7 +39,7 @@ class SegmentTree:
     @classmethod
     def of(cls, text: str, table: PreTokens) -> SegmentTree:
         starts, counts, at = [0], [0], 0
-        for k, piece in enumerate(splitter(text).findall(text)):
+        for k, piece in enumerate(table.split(text)):
             if k and k % LEAF == 0:
                 starts.append(at)
                 counts.append(0)
@@ -65,11 +65,16 @@ class SegmentTree:
     def edit(self, text: str, start: int, deleted: int, inserted: str, table: PreTokens) -> tuple[str, int]:
         """The edited text, and how many of its characters were encoded again.
 
-        A span that reaches past the text ends with it.
+        A span that reaches past the text ends with it.  Texts with a special
+        token's string are encoded as a whole.
         """
         start = min(max(start, 0), len(text))
         end = min(start + max(deleted, 0), len(text))
         new = text[:start] + inserted + text[end:]
+        if table.has_special(text) or table.has_special(new):  # these may begin far before the edit
+            whole = self.of(new, table)
+            self.starts, self.sums = whole.starts, whole.sums
+            return new, len(new)
         shift = len(inserted) - (end - start)
         leaf = bisect_right(self.starts, max(start - LOOK_AHEAD, 0)) - 1
         leaf = bisect_left(self.starts, self.starts[leaf])  # leaves emptied by earlier edits share a start
@@ -105,7 +110,7 @@ def with_trees(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     path = _file(tokenizer_dir)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = PreTokens(path)
+        table = shared_table(path)
         for batch in batches:
             trees = [SegmentTree.of(t.as_py() or "", table) for t in batch.column("text")]
             batch = batch.append_column("leaf_starts", pa.array([t.starts for t in trees], pa.list_(pa.int32())))
@@ -126,7 +131,7 @@ def apply_edits(trees: DataFrame, edits: str = "edits", tokenizer_dir: str | Non
     path = _file(tokenizer_dir)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = PreTokens(path)
+        table = shared_table(path)
         for batch in batches:
             texts, starts, sums, encoded = [], [], [], []
             for text, own, total, changes in zip(*(batch.column(c) for c in ("text", "leaf_starts", "token_sums", edits))):
