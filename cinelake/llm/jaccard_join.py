@@ -48,6 +48,8 @@ SKETCH_BITS = 2048
 PART = 1024
 #: Bits are ordered by a table of this many counters, whatever the amount of texts.
 COUNTER_BITS = 18
+#: Size of the table that tells which texts are worth moving, as a power of two.
+FILTER_BITS = 25
 #: With how many first texts of a group the second comparison goes on.
 AT_ONCE = 16
 
@@ -192,6 +194,28 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return near.join(one("a"), "a").join(one("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(_verify, "a long, b long")
 
 
+def _likely(texts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The texts whose key is in `chosen`, and perhaps a few others, found without moving any text.
+
+    The chosen keys set bits of a table whose size is fixed; with very many
+    keys it lets more of the others pass.
+    """
+    place = F.shiftrightunsigned(F.xxhash64("text_key"), 64 - FILTER_BITS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("place") % 64).cast("int"))
+    placed = chosen.select(place.alias("place"))
+    words = placed.groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    table = np.zeros(1 << (FILTER_BITS - 6), dtype=np.int64)
+    table[words.column("word").to_numpy()] = words.column("bits").to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(table)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column("place").to_numpy()
+            yield batch.filter(pa.array((shared.value[at >> 6] >> (at & 63)) & 1 == 1)).select(["text_key", "text"])
+
+    return texts.withColumn("place", place).mapInArrow(keep, "text_key long, text string")
+
+
 def _stored(rows: DataFrame, label: str) -> DataFrame:
     """The rows as a Parquet table: smaller than a checkpoint, and Spark knows its size when it plans joins."""
     path = new_output_dir(rows.sparkSession, label)
@@ -234,8 +258,8 @@ def _grouped_sets(documents: DataFrame, text: str, doc_id: str) -> tuple[DataFra
 
     # One counter per hash bucket: as many rows come back for any amount of texts.
     counts = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
-    for row in only_text.mapInArrow(_count_bits, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).collect():
-        counts[row["counter"]] = row["n"]
+    counted = only_text.mapInArrow(_count_bits, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts[counted.column("counter").to_numpy()] = counted.column("n").to_numpy()
     by_set = Window.partitionBy("key").orderBy("set_id")
     met = _stored(
         only_text.mapInArrow(_send_bits(counts), "key long, set_id long")
@@ -248,8 +272,8 @@ def _grouped_sets(documents: DataFrame, text: str, doc_id: str) -> tuple[DataFra
 
     # One text for each set that meets another.
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    chosen = described.join(wanted, "set_id").groupBy("set_id", "n_shingles").agg(F.min("text_key").alias("text_key"))
-    once = texts.select("text_key", "text").dropDuplicates(["text_key"]).join(chosen, "text_key")  # copies go before texts move
+    chosen = _stored(described.join(wanted, "set_id").groupBy("set_id", "n_shingles").agg(F.min("text_key").alias("text_key")), "chosen")
+    once = _likely(texts.select("text_key", "text"), chosen).dropDuplicates(["text_key"]).join(chosen, "text_key")
     candidates = _stored(
         once.select("set_id", "n_shingles", "text").mapInArrow(_with_sketches, "set_id long, n_shingles long, text string, bits binary"),
         "candidates",
