@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.llm.hashing import mixed, slices, word_hashes
+from cinelake.llm.samples import labelled_texts
 
 BUCKET_BITS = 18
 DIMENSIONS = 8
@@ -138,17 +139,16 @@ def _descend(docs: list[tuple[int, np.ndarray, np.ndarray]], random: np.random.G
     return QualityModel((table @ (layer[:, 1] - layer[:, 0])).astype(np.float32), float(bias[1] - bias[0]))
 
 
-def train(labelled: DataFrame, label: str, text: str = "text", order: str = "doc_id", per_class: int = SAMPLE_PER_CLASS, seed: int = 7) -> QualityModel:
-    """Fit a model to rows whose `label` is 0 or 1.
+def train(documents: DataFrame, labels: DataFrame, label: str, text: str = "text", per_class: int = SAMPLE_PER_CLASS, seed: int = 7) -> QualityModel:
+    """Fit a model to documents whose `label` in `labels` (by doc_id) is 0 or 1.
 
-    At most `per_class` rows of each class are used, those whose hashed
-    `order` column comes first.  This bounded sample is trained on in one task,
-    which returns the weights alone.  Without rows of both classes the model
-    answers with the share of the class that is there, or one half.
+    At most `per_class` documents of each class are used.  This bounded sample
+    is trained on in one task, which returns the weights alone.  Without
+    documents of both classes the model answers with the share of the class
+    that is there, or one half.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"), F.xxhash64(order).alias("o"))
-    samples = [rows.filter(F.col("label") == k).orderBy("o").limit(per_class).select("text", "label") for k in (0, 1)]
-    fitted = samples[0].union(samples[1]).coalesce(1).mapInArrow(_fit(seed), "weights binary, bias double").first()
+    sample, _ = labelled_texts(documents, labels, label, {0: per_class, 1: per_class}, text)
+    fitted = sample.mapInArrow(_fit(seed), "weights binary, bias double").first()
     if fitted is None:  # an empty table has no partition to train in
         return _descend([], np.random.default_rng(seed))
     return QualityModel(np.frombuffer(fitted["weights"], np.float32), fitted["bias"])
@@ -178,6 +178,5 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 def quality_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every document with a model that has seen no held-out label."""
-    known = documents.select("doc_id", "text").join(labels.select("doc_id", "quality").filter(~held_out()), "doc_id")
-    scored = with_quality(documents.select("doc_id", "text"), train(known, "quality"))
+    scored = with_quality(documents.select("doc_id", "text"), train(documents, labels.filter(~held_out()), "quality"))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

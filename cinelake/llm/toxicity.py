@@ -18,15 +18,18 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.llm.quality_model import held_out
+from cinelake.llm.samples import labelled_texts
 
 MARK = b"<~>"
 MARGINS = range(2, 12)
@@ -47,7 +50,8 @@ def windows(text: str | None) -> list[str]:
 
 
 def _stems(words: set[str]) -> set[str]:
-    return {w[:k] for w in words for k in STEM_LENGTHS if len(w) >= k}
+    """The words and their beginnings."""
+    return words | {w[:k] for w in words for k in STEM_LENGTHS if len(w) > k}
 
 
 def _telling_words(toxic: list[set[str]], ordinary: list[set[str]]) -> Counter:
@@ -60,7 +64,7 @@ def _telling_words(toxic: list[set[str]], ordinary: list[set[str]]) -> Counter:
         if n >= 6 and (n - 2 * n**0.5) / len(toxic) > 3 * (there[s] + 2 * (there[s] + 1) ** 0.5) / len(ordinary)
     }
     counts = Counter(w for words in toxic for w in words)
-    return Counter({w: n for w, n in counts.items() if any(w[:k] in telling for k in STEM_LENGTHS)})
+    return Counter({w: n for w, n in counts.items() if w in telling or any(w[:k] in telling for k in STEM_LENGTHS)})
 
 
 def _dictionary(counts: Counter, random: np.random.Generator) -> bytes:
@@ -140,22 +144,29 @@ def fit(toxic: list[str], ordinary: list[str], share: float, seed: int = 3) -> T
     return model
 
 
-def train(labelled: DataFrame, label: str = "toxic", text: str = "text", order: str = "doc_id") -> ToxicityModel:
-    """Fit a model to rows whose `label` is 0 or 1, on at most TOXIC_SAMPLE and ORDINARY_SAMPLE of them.
+def train(documents: DataFrame, labels: DataFrame, label: str = "toxic", text: str = "text") -> ToxicityModel:
+    """Fit a model to documents whose `label` in `labels` (by doc_id) is 0 or 1.
 
-    Copies would pass for evidence, so of texts with the same longest line one is used.
+    At most TOXIC_SAMPLE and ORDINARY_SAMPLE of them are used, in one task that
+    returns the model alone.  Copies would pass for evidence, so of texts with
+    the same longest line one is used.
     """
-    longest = F.array_max(F.transform(F.split(text, "\n"), lambda x: F.struct(F.length(x).alias("n"), x.alias("line"))))
-    rows = labelled.filter(F.col(text).isNotNull()).select(
-        F.col(label).cast("int").alias("label"), F.xxhash64(order).alias("o"), F.xxhash64(longest["line"]).alias("copy"), F.col(text).alias("text")
-    )
-    totals = dict(labelled.groupBy(F.col(label).cast("int")).count().collect())
-    samples = []
-    for k, most in ((1, TOXIC_SAMPLE), (0, ORDINARY_SAMPLE)):
-        first = rows.filter(F.col("label") == k).orderBy("o").limit(most).collect()
-        samples.append([r["text"] for r in {r["copy"]: r for r in first}.values()])
-    toxic, ordinary = totals.get(1, 0), totals.get(0, 0)
-    return fit(*samples, share=toxic / (toxic + ordinary) if toxic and ordinary else 0.5)
+    sample, totals = labelled_texts(documents, labels, label, {1: TOXIC_SAMPLE, 0: ORDINARY_SAMPLE}, text)
+    share = totals[1] / (totals[1] + totals[0]) if totals[1] and totals[0] else 0.5
+
+    def fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts: dict[int, dict[str, str]] = {0: {}, 1: {}}
+        for batch in batches:
+            for kind, own in zip(batch.column("label").to_pylist(), batch.column("text").to_pylist()):
+                if own is not None:
+                    texts[kind][max(own.split("\n"), key=lambda line: (len(line), line))] = own
+        model = fit(list(texts[1].values()), list(texts[0].values()), share)
+        yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (model.ordinary, model.toxic, model.curve.tobytes())], ["ordinary", "toxic", "curve"])
+
+    fitted = sample.mapInArrow(fit_sample, "ordinary binary, toxic binary, curve binary").first()
+    if fitted is None:  # an empty table has no partition to train in
+        return fit([], [], share)
+    return ToxicityModel(bytes(fitted["ordinary"]), bytes(fitted["toxic"]), np.frombuffer(fitted["curve"]).copy())
 
 
 def with_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text", score: str = "score") -> DataFrame:
@@ -171,6 +182,5 @@ def with_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text"
 
 def toxicity_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every document with a model that has seen no held-out label."""
-    known = documents.select("doc_id", "text").join(labels.select("doc_id", "toxic").filter(~held_out()), "doc_id")
-    scored = with_toxicity(documents.select("doc_id", "text"), train(known))
+    scored = with_toxicity(documents.select("doc_id", "text"), train(documents, labels.filter(~held_out())))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

@@ -19,8 +19,8 @@ from cinelake.session import new_output_dir
 
 def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that a model trained on the quality labels accepts."""
-    labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "quality").filter(~quality_model.held_out())
-    model = quality_model.train(docs.select("doc_id", "text").join(labels, "doc_id"), "quality")
+    labels = spark.read.parquet(f"{root}/labels.parquet").filter(~quality_model.held_out())
+    model = quality_model.train(docs, labels, "quality")
     scored = quality_model.with_quality(docs, model, score="_score")
     return scored.filter(F.col("_score") >= quality_model.THRESHOLD).select(*docs.columns)
 
