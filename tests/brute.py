@@ -286,8 +286,11 @@ def delete_movie_counts(folder: str) -> dict[int, tuple]:
     return out
 
 
-def apply_log(folder: str):
-    """(outcomes, movies, cast, links, songs, comments) after applying the whole log one request at a time."""
+def apply_log(folder: str, log: str = "change_requests", watch=None):
+    """(outcomes, movies, cast, links, songs, comments) after applying the whole log one request at a time.
+
+    `watch(seq, movies, songs, comments)` is called before the first request (with None) and after each.
+    """
     movies = {m["movie_id"]: {k: v for k, v in m.items() if k != "created_at"} for m in table(folder, "movies")}
     cast = {c["cast_id"]: c["cast_name"] for c in table(folder, "cast_members")}
     links = [(r["movie_id"], r["cast_id"]) for r in table(folder, "movie_cast")]
@@ -312,9 +315,16 @@ def apply_log(folder: str):
     def too_long(values, limit):
         return any(v is not None and len(v) > limit for v in values)
 
-    out = {}
-    for r in sorted(table(folder, "change_requests"), key=lambda r: r["seq"]):
+    out, made = {}, {}
+    watch = watch or (lambda *state: None)
+    watch(None, movies, songs, comments)
+    for r in sorted(table(folder, log), key=lambda r: r["seq"]):
         e, op, seq = r["entity"], r["op"], r["seq"]
+        for kind in ("movie", "song", "commentary"):
+            if r[f"{kind}_id"] is None and r.get(f"{kind}_from") is not None:
+                r[f"{kind}_id"] = made.get((kind, r[f"{kind}_from"]), -1)
+        if r["cast_id"] is None and r.get("cast_name") is not None:
+            r["cast_id"] = min([i for i, n in cast.items() if n == r["cast_name"]], default=-1)
         names = r["cast"]
         if (e, op) == ("movie", "insert"):
             if not r["movie_name"] or too_long([r[c] for c in meta], 255) or too_long(names or [], 255):
@@ -434,4 +444,51 @@ def apply_log(folder: str):
                 out[seq] = "applied"
         else:
             out[seq] = "invalid"
+        if op == "insert" and out[seq] == "applied":
+            made[e, seq] = nxt[e] - 1
+        watch(seq, movies, songs, comments)
     return out, movies, cast, links, songs, comments
+
+
+def repair(folder: str):
+    """({table: rows}, {(table, key text): (new key, rule)}) after repairing the catalog row by row."""
+    limits = {"movies": 255, "cast_members": 255, "songs": 255, "commentaries": 50}
+    checked = {
+        "movies": ["movie_name", "director", "producer", "music_director", "lyricist"],
+        "cast_members": ["cast_name"], "songs": ["song_name"], "commentaries": ["commentary_type", "language"],
+    }
+    keys = {"movies": "movie_id", "cast_members": "cast_id", "songs": "song_id", "commentaries": "commentary_id"}
+    parents = {"songs": {"movie_id": "movies"}, "commentaries": {"movie_id": "movies", "song_id": "songs"}}
+    same = {"movies": ["movie_name"], "cast_members": ["cast_name"], "songs": ["movie_id", "song_name"]}
+    tables, now = {}, {}
+    for name, key in keys.items():
+        kept, firsts = [], {}
+        for row in sorted(table(folder, name), key=lambda r: r[key]):
+            own = (name, str(row[key]))
+            if any(row[c] is not None and len(row[c]) > limits[name] for c in checked[name]):
+                now[own] = (None, "length")
+                continue
+            lost = False
+            for column, parent in parents.get(name, {}).items():
+                if row[column] is not None:
+                    new = now.get((parent, str(row[column])), (None, None))[0]
+                    lost |= new is None
+                    row[column] = None if new is None else int(new)
+            if lost:
+                now[own] = (None, "foreign_key")
+                continue
+            value = tuple(row[c] for c in same.get(name, [key]))
+            first = row[key] if None in value else firsts.setdefault(value, row[key])
+            now[own] = (str(first), None)
+            if first == row[key]:
+                kept.append(row)
+        tables[name] = kept
+    links = set()
+    for row in table(folder, "movie_cast"):
+        movie, actor = (now.get((t, str(row[c])), (None, None))[0] for t, c in (("movies", "movie_id"), ("cast_members", "cast_id")))
+        gone = movie is None or actor is None
+        now["movie_cast", f"{row['movie_id']}|{row['cast_id']}"] = (None, "foreign_key") if gone else (f"{movie}|{actor}", None)
+        if not gone:
+            links.add((int(movie), int(actor)))
+    tables["movie_cast"] = [{"movie_id": m, "cast_id": c} for m, c in links]
+    return tables, now
