@@ -2,7 +2,7 @@
 
 The folder holds one Parquet table per name (`<root>/<table>.parquet`): the
 five catalog tables, the raw file tables `movie_files` and `record_files`,
-and the `change_requests` log.  Every job reads what it needs from there,
+and the logs `change_requests` and `edit_requests`.  Every job reads what it needs from there,
 runs with the documented default parameters and returns a DataFrame; jobs
 that change tables write the new tables to a fresh folder under the shared
 checkpoint folder and return their report.
@@ -12,10 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelake.operators import browse, change_log, changes, maintenance
+from cinelake.operators import backlog, browse, change_log, changes, history, maintenance, people, repair
 from cinelake.operators import normalize as norm
 from cinelake.operators import records
-from cinelake.plans import language_id
+from cinelake.plans import export_documents, language_id, refresh_catalog
 from cinelake.plans import load_catalog as loads
 from cinelake.plans import load_records as record_loads
 from cinelake.schema import Catalog
@@ -222,6 +222,19 @@ def load_catalog_tree(spark: SparkSession, root: str) -> DataFrame:
     return loads.load_catalog_tree(spark, _movie_files(spark, root), _catalog(spark, root), FILMS_BASE, 2)
 
 
+def refresh_catalog_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Reload corrected documents: the newest replaces what older ones gave; returns the texts after it."""
+    files = _movie_files(spark, root)
+    refreshed = refresh_catalog.refresh_catalog(_catalog(spark, root), files, loads.parse_tree(files, FILMS_BASE, 2))
+    catalog = refresh_catalog.write_refreshed(refreshed)
+    return catalog.commentaries.select("commentary_id", "movie_id", "song_id", "commentary_type", "language", "commentary_text")
+
+
+def export_movie_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Write the catalog as movie documents, one per movie and commentary type."""
+    return export_documents.write_movie_documents(_catalog(spark, root), FILMS_BASE)
+
+
 def load_catalog_flat(spark: SparkSession, root: str) -> DataFrame:
     return loads.load_catalog_flat(spark, _movie_files(spark, root), _catalog(spark, root), FILMS_BASE)
 
@@ -355,6 +368,38 @@ def delete_cast_members(spark: SparkSession, root: str) -> DataFrame:
     return _write_change(spark, changes.delete_cast_members(_catalog(spark, root), _change_log(spark, root)), "delete-cast-members")
 
 
+def catalog_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of movies, songs and commentaries under the log of edits that build on each other."""
+    catalog = _catalog(spark, root)
+    edits = spark.read.parquet(f"{root.rstrip('/')}/edit_requests.parquet")
+    applied = change_log.apply_change_log(catalog, edits)
+    _write_change(spark, applied, "edited-catalog")
+    return history.catalog_versions(catalog, applied)
+
+
+# --- care of the stored catalog -------------------------------------------------
+
+
+def repair_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Write a catalog that obeys its own rules, and the removed rows; returns what became of every key."""
+    repaired = repair.repair_catalog(_catalog(spark, root))
+    out_dir = new_output_dir(spark, "repaired-catalog")
+    repaired.catalog.write(f"{out_dir}/catalog")
+    for name, rows in repaired.removed.items():
+        rows.write.parquet(f"{out_dir}/removed/{name}.parquet")
+    return repaired.keys
+
+
+def person_credits(spark: SparkSession, root: str) -> DataFrame:
+    """Everyone on screen or in the crew under one spelling, with their credits."""
+    return people.person_credits(_catalog(spark, root))
+
+
+def translation_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """The languages that texts on movies and songs still lack."""
+    return backlog.translation_backlog(_catalog(spark, root).commentaries)
+
+
 # --- language identification --------------------------------------------------
 
 
