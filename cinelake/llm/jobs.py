@@ -56,7 +56,7 @@ def document_pieces(spark: SparkSession, root: str) -> DataFrame:
 
 def document_surrogates(spark: SparkSession, root: str) -> DataFrame:
     """Documents with surrogates for personal data; CORPUS_KEY in the environment keys the choice."""
-    return pii.pseudonymized_texts(_documents(spark, root), os.environ.get("CORPUS_KEY", "change-me"))
+    return pii.pseudonymized_texts(_documents(spark, root), os.environ["CORPUS_KEY"])
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

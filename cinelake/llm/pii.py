@@ -77,9 +77,9 @@ def kind_of(mention: Column) -> Column:
 
 
 def _entity(kind: Column, mention: Column) -> Column:
-    """What mentions of one entity have in common: their digits, or their text in lower case."""
+    """What mentions of one entity have in common: their digits, after a plus if they have a country code, or their text in lower case."""
     digits = kind.isin("card", "phone")
-    return F.when(digits, F.regexp_replace(mention, "[^0-9]", "")).otherwise(F.lower(mention))
+    return F.when(digits, F.regexp_replace(mention, r"[^0-9+]|(?<!^)\+", "")).otherwise(F.lower(mention))
 
 
 def _drawn(seed: Column, place: Column, choices: int) -> Column:
@@ -140,6 +140,12 @@ def _name(entity: Column, seed: Column, attempt: Column) -> Column:
     return F.when(entity.rlike(r"\p{IsCyrillic}"), names[1]).otherwise(names[0])
 
 
+def _number(entity: Column, seed: Column) -> Column:
+    """Other digits for a phone number, without the plus; its country code stays."""
+    code = F.regexp_extract(entity, CALLING_CODE, 0)
+    return F.regexp_replace(F.concat(code, _alike(F.substring(entity, F.length(code) + 1, F.length(entity)), seed)), r"\+", "")
+
+
 def surrogate(kind: Column, entity: Column, attempt: Column, key: str) -> Column:
     """The surrogate drawn for an entity at an attempt."""
     seed = F.sha2(F.concat_ws("\n", F.lit(key), kind, entity, attempt.cast("string")), 256)
@@ -152,20 +158,15 @@ def surrogate(kind: Column, entity: Column, attempt: Column, key: str) -> Column
         .when(kind == "name", _name(entity, seed, attempt))
         .when(kind == "initial", F.substring(_name(entity, seed, attempt), 1, 1))
         .when(kind == "card", _with_check_digit(_alike(entity, seed)))
-        .otherwise(_alike(entity, seed))
+        .otherwise(_number(entity, seed))
     )
 
 
 def _written(kind: Column, mention: Column, drawn: Column) -> Column:
-    """A surrogate in the form of the mention: its punctuation, country code and case."""
-    code = F.length(F.regexp_replace(F.regexp_extract(mention, CALLING_CODE, 0), "[^0-9]", ""))
+    """A surrogate in the form of the mention: its punctuation and case."""
     before = lambda i: F.length(F.regexp_replace(F.substring(mention, F.lit(1), i), "[^0-9]", ""))
     digits = F.array_join(
-        F.transform(
-            F.split(mention, ""),
-            lambda c, i: F.when(c.rlike("[0-9]") & (before(i + 1) > code), F.substring(drawn, before(i + 1), F.lit(1))).otherwise(c),
-        ),
-        "",
+        F.transform(F.split(mention, ""), lambda c, i: F.when(c.rlike("[0-9]"), F.substring(drawn, before(i + 1), F.lit(1))).otherwise(c)), ""
     )
     return (
         F.when(kind.isin("card", "phone"), digits)
@@ -176,11 +177,12 @@ def _written(kind: Column, mention: Column, drawn: Column) -> Column:
 
 def surrogates(entities: DataFrame, key: str) -> DataFrame:
     """(kind, entity) with a `surrogate` that no other entity has and that is no entity itself; initials may share theirs."""
-    known = entities.select("kind", "entity").distinct().withColumn("attempt", F.lit(0)).checkpoint()
+    tasks = int(entities.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # drawing costs much more than the rows' size suggests
+    known = entities.select("kind", "entity").distinct().withColumn("attempt", F.lit(0)).repartition(tasks, "kind", "entity").checkpoint()
     while True:
         drawn = known.withColumn("surrogate", surrogate(F.col("kind"), F.col("entity"), F.col("attempt"), key)).checkpoint()
         owner = drawn.groupBy("kind", "surrogate").agg(F.min(F.struct("attempt", "entity")).alias("owner"), F.count("*").alias("n"))
-        real = known.select("kind", F.col("entity").alias("surrogate"), F.lit(True).alias("real"))
+        real = known.select("kind", F.ltrim("entity", F.lit("+")).alias("surrogate"), F.lit(True).alias("real")).distinct()
         clash = owner.join(real, ["kind", "surrogate"], "left").filter("(n > 1 or real) and kind != 'initial'").withColumn("owner", F.expr("if(real, null, owner.entity)"))
         clash = clash.select("kind", "surrogate", "owner").checkpoint()
         if clash.isEmpty():
@@ -236,6 +238,6 @@ def pseudonymized(documents: DataFrame, key: str, text: str = "text") -> DataFra
     )
 
 
-def pseudonymized_texts(documents: DataFrame, key: str = "change-me") -> DataFrame:
+def pseudonymized_texts(documents: DataFrame, key: str) -> DataFrame:
     """Per document: its text without personal data, and the number of replaced mentions."""
     return pseudonymized(documents.select("doc_id", "text"), key)

@@ -40,7 +40,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents with surrogates for personal data; CORPUS_KEY in the environment keys the choice."""
-    replaced = pii.pseudonymized(docs, os.environ.get("CORPUS_KEY", "change-me"))
+    replaced = pii.pseudonymized(docs, os.environ["CORPUS_KEY"])
     return replaced.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
