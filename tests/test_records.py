@@ -127,3 +127,15 @@ def test_integer_out_of_range_rejects_its_record(spark):
     docs = {"1.yaml": b"- {id: a, v: 1}\n", "2.yaml": b"- {id: b, v: 99999999999999999999, w: 7}\n- {id: c, v: 2}\n"}
     _, table = record_loads.load_records(spark, _files(spark, docs), repeatable_ids=True)
     assert {r.id for r in table.collect()} == {"a", "c"}
+
+
+def test_table_is_created_from_the_first_batch_only(spark, tmp_path):
+    # Made-up record files; the later one has a key of its own.
+    contents = {"b": (2, b"- {title: x, extra: 1}\n"), "a": (1, b"- {title: x, year: 1999}\n- {title: y, year: old, on: 2}\n")}
+    rows = [(f"file:/r/{k}.yaml", dt.datetime(2024, 1, day), len(c), c) for k, (day, c) in contents.items()]
+    prepared = record_loads.prepare(spark.createDataFrame(rows, FILES))
+    created = record_loads.create_inferred_table(spark, prepared, str(tmp_path))
+    got = {r.column_name: (r.pg_type, r.is_key) for r in created.collect()}
+    assert got == {"id": ("TEXT", True), "title": ("TEXT", False), "year": ("TEXT", False), "True": ("BIGINT", False)}
+    later = record_loads.prepare(spark.createDataFrame(rows[:1], FILES))
+    assert record_loads.create_inferred_table(spark, later, str(tmp_path)).collect() == created.collect()
