@@ -54,7 +54,7 @@ def _numbered(kmers: Column) -> Column:
 
 def fingerprint(text: Column, components: int = COMPONENTS, size: int = TUPLE) -> Column:
     """The fingerprint of a text as a string of hexadecimal digits."""
-    words = F.split(F.coalesce(text, F.lit("")), " ")
+    words = F.split(F.translate(F.coalesce(text, F.lit("")), "\t\n\x0b\x0c\r", " " * 5), " ")
     kmers = let(words, lambda w: F.sort_array(F.transform(w, lambda x, i: packed(F.xxhash64(x, F.get(w, i - 1)), i))))
     shifts = F.array(*[F.lit(s) for s in _shifts(components)])
 
