@@ -104,10 +104,10 @@ def _count_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [(len(s), set_id(s)) for s in shingle_sets(batch.column("text"))]
-        columns = [pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)]
-        names = ["doc_id", "text_key", "n_shingles", "set_id"]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), *columns], names)
+        found = [(len(s), set_id(s), short_sketch(s).tobytes()) for s in shingle_sets(batch.column("text"))]
+        columns = [pa.array([x[k] for x in found], kind) for k, kind in enumerate((pa.int64(), pa.int64(), pa.binary()))]
+        names = ["doc_id", "row_key", "n_shingles", "set_id", "bits"]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("row_key"), *columns], names)
 
 
 def _send_bits(counts: np.ndarray):
@@ -142,12 +142,6 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
-def _with_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        bits = pa.array([short_sketch(s).tobytes() for s in shingle_sets(batch.column("text"))], pa.binary())
-        yield batch.append_column("bits", bits)
-
-
 def _within_bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs whose short sketches differ in no more bits than those of similar sets can."""
 
@@ -157,7 +151,7 @@ def _within_bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         apart = np.bitwise_count(bits(batch.column("bits_a")) ^ bits(batch.column("bits_b"))).sum(axis=1, dtype=np.int64)
         near = 7 * apart <= batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
-        yield batch.select(["a", "b"]).filter(pa.array(near))
+        yield batch.select(["a", "b", "row_a", "row_b"]).filter(pa.array(near))
 
 
 def _compare_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,26 +177,31 @@ def _compare_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
 
-def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of `pairs(a, b)` whose sets are similar enough; only texts of pairs that sizes and sketches allow move."""
-    brief = lambda side: texts.select(*[F.col(c).alias(k) for c, k in (("set_id", side), ("n_shingles", f"n_{side}"), ("bits", f"bits_{side}"))])
-    one = lambda side: texts.select(F.col("set_id").alias(side), F.col("text").alias(f"text_{side}"))
+    columns = {"set_id": "", "n_shingles": "n_", "bits": "bits_", "row_key": "row_"}
+    brief = lambda side: sets.select(*[F.col(c).alias(prefix + side) for c, prefix in columns.items()])
     sized = pairs.join(brief("a"), "a").join(brief("b"), "b").filter("4 * least(n_a, n_b) >= 3 * greatest(n_a, n_b)")
-    near = _stored(sized.select("a", "b", "n_a", "n_b", "bits_a", "bits_b").mapInArrow(_within_bound, "a long, b long"), "near-pairs")
-    needed = near.select(F.explode(F.array("a", "b")).alias("set_id"))
-    texts = texts.join(needed, "set_id", "left_semi")
-    return near.join(one("a"), "a").join(one("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(_verify, "a long, b long")
+    sized = sized.select("a", "b", "row_a", "row_b", "n_a", "n_b", "bits_a", "bits_b")
+    near = _stored(sized.mapInArrow(_within_bound, "a long, b long, row_a long, row_b long"), "near-pairs")
+    if near.isEmpty():
+        return near.select("a", "b")
+    needed = near.select(F.explode(F.array("row_a", "row_b")).alias("row_key"))
+    once = _likely(texts, needed).dropDuplicates(["row_key"])
+    one = lambda side: once.select(F.col("row_key").alias(f"row_{side}"), F.col("text").alias(f"text_{side}"))
+    both = near.join(one("a"), "row_a").join(one("b"), "row_b")
+    return both.select("a", "b", "text_a", "text_b").mapInArrow(_verify, "a long, b long")
 
 
-def _likely(texts: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The texts whose key is in `chosen`, and perhaps a few others, found without moving any text.
+def _likely(texts: DataFrame, needed: DataFrame) -> DataFrame:
+    """The texts whose row is in `needed`, and perhaps a few others, found without moving any text.
 
-    The chosen keys set bits of a table whose size is fixed; with very many
+    The needed keys set bits of a table whose size is fixed; with very many
     keys it lets more of the others pass.
     """
-    place = F.shiftrightunsigned(F.xxhash64("text_key"), 64 - FILTER_BITS)
+    place = F.shiftrightunsigned(F.xxhash64("row_key"), 64 - FILTER_BITS)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("place") % 64).cast("int"))
-    placed = chosen.select(place.alias("place"))
+    placed = needed.select(place.alias("place"))
     words = placed.groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
     table = np.zeros(1 << (FILTER_BITS - 6), dtype=np.int64)
     table[words.column("word").to_numpy()] = words.column("bits").to_numpy()
@@ -211,9 +210,9 @@ def _likely(texts: DataFrame, chosen: DataFrame) -> DataFrame:
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.column("place").to_numpy()
-            yield batch.filter(pa.array((shared.value[at >> 6] >> (at & 63)) & 1 == 1)).select(["text_key", "text"])
+            yield batch.filter(pa.array((shared.value[at >> 6] >> (at & 63)) & 1 == 1)).select(["row_key", "text"])
 
-    return texts.withColumn("place", place).mapInArrow(keep, "text_key long, text string")
+    return texts.select("row_key", "text", place.alias("place")).mapInArrow(keep, "row_key long, text string")
 
 
 def _stored(rows: DataFrame, label: str) -> DataFrame:
@@ -239,7 +238,7 @@ def near_duplicates(documents: DataFrame, text: str = "text", doc_id: str = "doc
     """One row per input row: doc_id, n_shingles, component_id (the smallest doc_id reachable by links)."""
     with _shuffles_released(documents.sparkSession):
         described, roots = _grouped_sets(documents, text, doc_id)
-    grouped = described.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+    grouped = described.drop("bits").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "root", F.when(F.col("n_shingles") > 0, F.coalesce("root", "set_id"))
     )
     smallest = grouped.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
@@ -252,9 +251,9 @@ def _grouped_sets(documents: DataFrame, text: str, doc_id: str) -> tuple[DataFra
     """The set of every row, and the component of every set that is linked with another; each step is written."""
     spark = documents.sparkSession
     shared_dir(spark)
-    texts = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
+    texts = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(doc_id, text).alias("row_key"), F.col(text).alias("text"))
     only_text = texts.select("text")
-    described = _stored(texts.mapInArrow(_describe, "doc_id long, text_key long, n_shingles long, set_id long"), "text-sets")
+    described = _stored(texts.mapInArrow(_describe, "doc_id long, row_key long, n_shingles long, set_id long, bits binary"), "text-sets")
 
     # One counter per hash bucket: as many rows come back for any amount of texts.
     counts = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
@@ -270,16 +269,14 @@ def _grouped_sets(documents: DataFrame, text: str, doc_id: str) -> tuple[DataFra
     )
     pairs = _stored(met.filter("set_id != hub").select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct(), "pairs")
 
-    # One text for each set that meets another.
+    # One row stands for each set that meets another.
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    chosen = _stored(described.join(wanted, "set_id").groupBy("set_id", "n_shingles").agg(F.min("text_key").alias("text_key")), "chosen")
-    once = _likely(texts.select("text_key", "text"), chosen).dropDuplicates(["text_key"]).join(chosen, "text_key")
-    candidates = _stored(
-        once.select("set_id", "n_shingles", "text").mapInArrow(_with_sketches, "set_id long, n_shingles long, text string, bits binary"),
-        "candidates",
+    sets = _stored(
+        described.join(wanted, "set_id").groupBy("set_id", "n_shingles").agg(F.min("row_key").alias("row_key"), F.first("bits").alias("bits")),
+        "sets",
     )
 
-    links = _links(pairs, candidates).checkpoint()
+    links = _links(pairs, sets, texts).checkpoint()
     roots = components(links)
     left = met.filter("set_id != hub").select("key", "set_id")
     ranked = _stored(_undecided(left, roots).withColumn("rank", F.row_number().over(by_set)), "undecided")
@@ -287,11 +284,11 @@ def _grouped_sets(documents: DataFrame, text: str, doc_id: str) -> tuple[DataFra
         "key", F.col("set_id").alias("first"), F.col("root").alias("root_a"), F.col("rank").alias("rank_a")
     )
     more = ranked.join(firsts, "key").filter("rank > rank_a and root != root_a").select(F.col("first").alias("a"), F.col("set_id").alias("b"))
-    links = links.union(_links(more.distinct(), candidates)).checkpoint()
+    links = links.union(_links(more.distinct(), sets, texts)).checkpoint()
     roots = components(links)
 
     left = _undecided(ranked.filter(F.col("rank") > AT_ONCE).select("key", "set_id"), roots).checkpoint()
-    members = left.join(candidates.select("set_id", F.col("n_shingles").alias("n"), "bits"), "set_id")
+    members = left.join(sets.select("set_id", F.col("n_shingles").alias("n"), "bits"), "set_id")
     parts = (
         members.withColumn("part", F.floor(F.row_number().over(by_set) / PART))
         .groupBy("key", "part")
@@ -302,7 +299,7 @@ def _grouped_sets(documents: DataFrame, text: str, doc_id: str) -> tuple[DataFra
     row = "array<struct<set_id:long,root:long,n:long,bits:binary>>"
     facing = parts.join(others, "key").filter("part <= other").select(F.col("members").cast(row).alias("part_a"), F.col("part_b").cast(row))
     last = facing.mapInArrow(_compare_parts, "a long, b long").distinct()
-    return described, components(links.union(_links(last, candidates)).checkpoint())
+    return described, components(links.union(_links(last, sets, texts)).checkpoint())
 
 
 def _undecided(left: DataFrame, roots: DataFrame) -> DataFrame:
