@@ -14,6 +14,22 @@ def _nearest(edges: DataFrame) -> DataFrame:
     return edges.join(low, "a")
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node that hands itself to a smaller one has just that link."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        edges.select("b", F.lit(0), F.lit(1))
+    )
+    sums = ends.groupBy("node").agg(F.sum("up").alias("up"), F.sum("down").alias("down"))
+    return sums.filter("up > 1 or up = 1 and down > 0").isEmpty()
+
+
+def merged(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """The components `roots(node, root)` with more links between them."""
+    if links.isEmpty():
+        return roots
+    return components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(links.select("a", "b")))
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, root) for every node of `links(a, b)`; the root is the component's smallest node.
 
@@ -25,17 +41,14 @@ def components(links: DataFrame) -> DataFrame:
     """
     shared_dir(links.sparkSession)
     edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a > b").distinct()
-    before = None
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = _nearest(both).filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         kept = _nearest(large)
         small = kept.select(F.col("b").alias("a"), F.col("low").alias("b")).union(kept.select("a", F.col("low").alias("b")))
         edges = small.filter("a > b").distinct().checkpoint()
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
+        if _settled(edges):
             break
-        before = state
     roots = edges.select(F.col("b").alias("node")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
         roots.select("node", F.col("node").alias("root"))

@@ -37,7 +37,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinelake.llm.components import components
+from cinelake.llm.components import components, merged
 from cinelake.llm.hashing import lower_ascii, mixed, slices, word_hashes
 from cinelake.session import new_output_dir, shared_dir
 
@@ -276,16 +276,14 @@ def _grouped_sets(documents: DataFrame, text: str, doc_id: str) -> tuple[DataFra
         "sets",
     )
 
-    links = _links(pairs, sets, texts).checkpoint()
-    roots = components(links)
+    roots = components(_links(pairs, sets, texts).checkpoint())
     left = met.filter("set_id != hub").select("key", "set_id")
     ranked = _stored(_undecided(left, roots).withColumn("rank", F.row_number().over(by_set)), "undecided")
     firsts = ranked.filter(F.col("rank") <= AT_ONCE).select(
         "key", F.col("set_id").alias("first"), F.col("root").alias("root_a"), F.col("rank").alias("rank_a")
     )
     more = ranked.join(firsts, "key").filter("rank > rank_a and root != root_a").select(F.col("first").alias("a"), F.col("set_id").alias("b"))
-    links = links.union(_links(more.distinct(), sets, texts)).checkpoint()
-    roots = components(links)
+    roots = merged(roots, _links(more.distinct(), sets, texts).checkpoint())
 
     left = _undecided(ranked.filter(F.col("rank") > AT_ONCE).select("key", "set_id"), roots).checkpoint()
     members = left.join(sets.select("set_id", F.col("n_shingles").alias("n"), "bits"), "set_id")
@@ -299,7 +297,7 @@ def _grouped_sets(documents: DataFrame, text: str, doc_id: str) -> tuple[DataFra
     row = "array<struct<set_id:long,root:long,n:long,bits:binary>>"
     facing = parts.join(others, "key").filter("part <= other").select(F.col("members").cast(row).alias("part_a"), F.col("part_b").cast(row))
     last = facing.mapInArrow(_compare_parts, "a long, b long").distinct()
-    return described, components(links.union(_links(last, sets, texts)).checkpoint())
+    return described, merged(roots, _links(last, sets, texts).checkpoint())
 
 
 def _undecided(left: DataFrame, roots: DataFrame) -> DataFrame:
