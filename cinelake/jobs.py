@@ -311,10 +311,11 @@ def _change_log(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/change_requests.parquet")
 
 
-def _write_change(spark: SparkSession, result: changes.ChangeResult, label: str) -> DataFrame:
-    """Write the changed catalog and the rejected requests to a new folder; return all outcomes."""
+def _write_change(before: Catalog, result: changes.ChangeResult, label: str) -> DataFrame:
+    """Write the changed tables and the rejected requests to a new folder; return all outcomes."""
+    spark = before.spark
     out_dir = new_output_dir(spark, label)
-    result.catalog.write(f"{out_dir}/catalog")
+    result.catalog.write_changed(before, f"{out_dir}/catalog")
     result.outcomes.write.parquet(f"{out_dir}/outcomes.parquet")
     outcomes = spark.read.parquet(f"{out_dir}/outcomes.parquet")
     outcomes.filter("outcome != 'applied'").write.parquet(f"{out_dir}/rejected.parquet")
@@ -322,50 +323,61 @@ def _write_change(spark: SparkSession, result: changes.ChangeResult, label: str)
 
 
 def insert_movies(spark: SparkSession, root: str) -> DataFrame:
-    return _write_change(spark, changes.insert_movies(_catalog(spark, root), _change_log(spark, root)), "insert-movies")
+    catalog = _catalog(spark, root)
+    return _write_change(catalog, changes.insert_movies(catalog, _change_log(spark, root)), "insert-movies")
 
 
 def insert_songs(spark: SparkSession, root: str) -> DataFrame:
-    return _write_change(spark, changes.insert_songs(_catalog(spark, root), _change_log(spark, root)), "insert-songs")
+    catalog = _catalog(spark, root)
+    return _write_change(catalog, changes.insert_songs(catalog, _change_log(spark, root)), "insert-songs")
 
 
 def insert_commentaries(spark: SparkSession, root: str) -> DataFrame:
-    return _write_change(spark, changes.insert_commentaries(_catalog(spark, root), _change_log(spark, root)), "insert-commentaries")
+    catalog = _catalog(spark, root)
+    return _write_change(catalog, changes.insert_commentaries(catalog, _change_log(spark, root)), "insert-commentaries")
 
 
 def patch_movies(spark: SparkSession, root: str) -> DataFrame:
-    result, _ = changes.patch_movies(_catalog(spark, root), _change_log(spark, root))
-    return _write_change(spark, result, "patch-movies")
+    catalog = _catalog(spark, root)
+    result, _ = changes.patch_movies(catalog, _change_log(spark, root))
+    return _write_change(catalog, result, "patch-movies")
 
 
 def replace_cast(spark: SparkSession, root: str) -> DataFrame:
-    result, cast_report = changes.patch_movies(_catalog(spark, root), _change_log(spark, root))
-    _write_change(spark, result, "replace-cast")
+    catalog = _catalog(spark, root)
+    result, cast_report = changes.patch_movies(catalog, _change_log(spark, root))
+    _write_change(catalog, result, "replace-cast")
     return cast_report
 
 
 def patch_songs(spark: SparkSession, root: str) -> DataFrame:
-    return _write_change(spark, changes.patch_songs(_catalog(spark, root), _change_log(spark, root)), "patch-songs")
+    catalog = _catalog(spark, root)
+    return _write_change(catalog, changes.patch_songs(catalog, _change_log(spark, root)), "patch-songs")
 
 
 def patch_commentaries(spark: SparkSession, root: str) -> DataFrame:
-    return _write_change(spark, changes.patch_commentaries(_catalog(spark, root), _change_log(spark, root)), "patch-commentaries")
+    catalog = _catalog(spark, root)
+    return _write_change(catalog, changes.patch_commentaries(catalog, _change_log(spark, root)), "patch-commentaries")
 
 
 def delete_movies(spark: SparkSession, root: str) -> DataFrame:
-    return _write_change(spark, changes.delete_movies(_catalog(spark, root), _change_log(spark, root)), "delete-movies")
+    catalog = _catalog(spark, root)
+    return _write_change(catalog, changes.delete_movies(catalog, _change_log(spark, root)), "delete-movies")
 
 
 def delete_songs(spark: SparkSession, root: str) -> DataFrame:
-    return _write_change(spark, changes.delete_songs(_catalog(spark, root), _change_log(spark, root)), "delete-songs")
+    catalog = _catalog(spark, root)
+    return _write_change(catalog, changes.delete_songs(catalog, _change_log(spark, root)), "delete-songs")
 
 
 def delete_commentaries(spark: SparkSession, root: str) -> DataFrame:
-    return _write_change(spark, changes.delete_commentaries(_catalog(spark, root), _change_log(spark, root)), "delete-commentaries")
+    catalog = _catalog(spark, root)
+    return _write_change(catalog, changes.delete_commentaries(catalog, _change_log(spark, root)), "delete-commentaries")
 
 
 def delete_cast_members(spark: SparkSession, root: str) -> DataFrame:
-    return _write_change(spark, changes.delete_cast_members(_catalog(spark, root), _change_log(spark, root)), "delete-cast-members")
+    catalog = _catalog(spark, root)
+    return _write_change(catalog, changes.delete_cast_members(catalog, _change_log(spark, root)), "delete-cast-members")
 
 
 def catalog_history(spark: SparkSession, root: str) -> DataFrame:
@@ -373,7 +385,7 @@ def catalog_history(spark: SparkSession, root: str) -> DataFrame:
     catalog = _catalog(spark, root)
     edits = spark.read.parquet(f"{root.rstrip('/')}/edit_requests.parquet")
     applied = change_log.apply_change_log(catalog, edits)
-    _write_change(spark, applied, "edited-catalog")
+    _write_change(catalog, applied, "edited-catalog")
     return history.catalog_versions(catalog, applied)
 
 
@@ -412,5 +424,5 @@ def commentary_language_id(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_change_requests(spark: SparkSession, root: str) -> DataFrame:
-    result = change_log.apply_change_log(_catalog(spark, root), _change_log(spark, root))
-    return _write_change(spark, result, "change-log")
+    catalog = _catalog(spark, root)
+    return _write_change(catalog, change_log.apply_change_log(catalog, _change_log(spark, root)), "change-log")

@@ -76,6 +76,15 @@ def _violation(frame: DataFrame, table: str, rule: str, columns: list[str], key_
     )
 
 
+def _row_violations(frame: DataFrame, table: str) -> DataFrame:
+    """Missing and overlong values of every column, in one pass over the table."""
+    rule = lambda broken, name, column: F.when(broken, F.struct(F.lit(name).alias("rule"), F.lit(column).alias("column_name")))
+    rules = [rule(F.col(c).isNull(), "not_null", c) for c in NOT_NULL[table]]
+    rules += [rule(F.char_length(c) > limit, "length", c) for c, limit in LENGTHS.get(table, [])]
+    broken = frame.select(_key_text(PRIMARY_KEYS[table]).alias("key_text"), F.explode(F.array_compact(F.array(*rules))).alias("broken"))
+    return broken.select(F.lit(table).alias("table_name"), "broken.rule", "broken.column_name", "key_text")
+
+
 PRIMARY_KEYS = {
     "movies": ["movie_id"],
     "cast_members": ["cast_id"],
@@ -123,14 +132,8 @@ def validate_catalog(catalog: Catalog) -> DataFrame:
             frame = frame.filter(F.col("movie_id").isNotNull())
         rep = frame.groupBy(*cols).count().filter(F.col("count") > 1)
         found.append(_violation(rep, table, "unique", cols, cols))
-    for table, cols in NOT_NULL.items():
-        for c in cols:
-            bad = t[table].filter(F.col(c).isNull())
-            found.append(_violation(bad, table, "not_null", [c], PRIMARY_KEYS[table]))
-    for table, rules in LENGTHS.items():
-        for c, limit in rules:
-            bad = t[table].filter(F.char_length(c) > limit)
-            found.append(_violation(bad, table, "length", [c], PRIMARY_KEYS[table]))
+    for table in TABLES:
+        found.append(_row_violations(t[table], table))
     for child, col, parent, pcol in FOREIGN_KEYS:
         parents = t[parent].select(F.col(pcol).alias(col)).filter(F.col(col).isNotNull())
         bad = t[child].filter(F.col(col).isNotNull()).join(parents, col, "left_anti")

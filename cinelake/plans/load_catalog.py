@@ -16,7 +16,7 @@ from cinelake.operators.normalize import LoadOptions, Normalized, normalize
 from cinelake.schema import TABLES, Catalog
 from cinelake.session import new_output_dir
 from cinelake.sources.documents import good_documents, load_errors, parse_documents
-from cinelake.sources.files import at_depth, flat_file_order, scan_yaml_dir, yaml_tree_candidates
+from cinelake.sources.files import at_depth, flat_file_order, in_depth, scan_yaml_dir, tree_order, yaml_tree_candidates
 
 TABLE_KEYS = {
     "movies": ["movie_id"],
@@ -29,12 +29,14 @@ TABLE_KEYS = {
 
 def parse_tree(files: DataFrame, base: str = "file:/data/films", depth: int = 2) -> DataFrame:
     """Parsed (checkpointed) documents of a depth scan, with `file_order`."""
-    return parse_documents(at_depth(yaml_tree_candidates(files, base), depth))
+    found = in_depth(yaml_tree_candidates(files, base), depth)
+    return parse_documents(found, tree_order(found))
 
 
 def parse_flat(files: DataFrame, folder: str = "file:/data/films") -> DataFrame:
     """Parsed (checkpointed) documents lying directly in `folder`, ordered by path."""
-    return parse_documents(flat_file_order(scan_yaml_dir(files, folder)))
+    found = scan_yaml_dir(files, folder)
+    return parse_documents(found, flat_file_order(found))
 
 
 def table_report(stored: Catalog, loaded: Catalog) -> DataFrame:

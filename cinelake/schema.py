@@ -145,6 +145,16 @@ class Catalog:
             conform(getattr(self, name), schema).write.mode(mode).parquet(f"{root.rstrip('/')}/{name}{suffix}")
         return Catalog.read(spark, root, suffix, create_absent=False)
 
+    def write_changed(self, before: "Catalog", root: str) -> "Catalog":
+        """Write the tables that are not those of `before` under `root`; the others stay where `before` has them."""
+        written = {}
+        for name, table in self.tables().items():
+            if table is not getattr(before, name):
+                path = f"{root.rstrip('/')}/{name}.parquet"
+                conform(table, TABLES[name]).write.parquet(path)
+                written[name] = conform(self.spark.read.parquet(path), TABLES[name])
+        return before.with_tables(**written)
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm

@@ -41,9 +41,12 @@ def release_date(raw: Column) -> Column:
     return F.try_to_date(F.regexp_replace(raw, r"\s+", " "), "d MMMM yyyy")
 
 
-def parse_documents(scanned: DataFrame, checkpoint: bool = True) -> DataFrame:
+def parse_documents(scanned: DataFrame, order: DataFrame | None = None, checkpoint: bool = True) -> DataFrame:
     """Typed document rows for `scanned` files (`path`, `content`, `file_order`).
 
+    `file_order` may also come from a table `order` of its own (`path`,
+    `file_order`), so that contents are parsed where they are read.
+
     Columns: `path, file_order, reason, error` plus the document fields and
     `blocks` (language blocks with their ordered entries and nested song
     entries).  Fields of bad rows are NULL.
@@ -73,8 +76,9 @@ def parse_documents(scanned: DataFrame, checkpoint: bool = True) -> DataFrame:
     typed = checked.select(
         "path", "reason", "error", *[F.when(good, F.col(c)).alias(c) for c in fields]
     ).withColumn("languages", F.transform("blocks", lambda b: b["language"]))
-    carried = [c for c in scanned.columns if c not in ("content", "length", "modified")]
-    out = typed.join(scanned.select(*carried), "path")
+    if order is None:
+        order = scanned.select(*[c for c in scanned.columns if c not in ("content", "length", "modified")])
+    out = typed.join(order, "path")
     if checkpoint:
         shared_dir(out.sparkSession)
         out = out.checkpoint(eager=True)

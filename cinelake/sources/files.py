@@ -60,11 +60,21 @@ def yaml_tree_candidates(files: DataFrame, base: str = "file:/data/films") -> Da
     )
 
 
-def at_depth(candidates: DataFrame, depth: int) -> DataFrame:
-    """The candidates a depth-`depth` scan finds, ranked by path (`file_order`)."""
+def in_depth(candidates: DataFrame, depth: int) -> DataFrame:
+    """The candidates a depth-`depth` scan finds."""
     valid_depth = depth in (0, 1, 2)
-    found = candidates.filter(F.lit(valid_depth) & F.col("folders").isin(depth, depth + 1))
-    return global_positions(found, [F.split("path", "/").asc()], name="file_order")
+    return candidates.filter(F.lit(valid_depth) & F.col("folders").isin(depth, depth + 1))
+
+
+def tree_order(found: DataFrame) -> DataFrame:
+    """`path, file_order`: the rank of every path compared folder by folder; contents stay where they are."""
+    return global_positions(found.select("path"), [F.split("path", "/").asc()], name="file_order")
+
+
+def at_depth(candidates: DataFrame, depth: int) -> DataFrame:
+    """The candidates a depth-`depth` scan finds, with their rank by path (`file_order`)."""
+    found = in_depth(candidates, depth)
+    return found.join(tree_order(found), "path")
 
 
 def scan_yaml_depth(files: DataFrame, base: str = "file:/data/films", depth: int = 2) -> DataFrame:
@@ -78,8 +88,8 @@ def scan_yaml_depth(files: DataFrame, base: str = "file:/data/films", depth: int
 
 
 def flat_file_order(found: DataFrame) -> DataFrame:
-    """Rank the files of one folder by path in binary order (`file_order`)."""
-    return global_positions(found, [F.col("path").asc()], name="file_order")
+    """`path, file_order`: the rank of the files of one folder by path in binary order."""
+    return global_positions(found.select("path"), [F.col("path").asc()], name="file_order")
 
 
 # Expected results of the two scans of the document folder 'file:/data/films' (DuckDB).

@@ -89,3 +89,10 @@ def test_matches_expected_sql(spark, setup, name, sql):
     folder, catalog, log = setup
     result = getattr(changes, name)(catalog, log)
     assert_same(result.outcomes, duck(folder.rsplit("/", 1)[1]), sql)
+
+
+def test_only_changed_tables_are_written(spark, catalog, tmp_path):
+    songs = catalog.songs.filter("song_id > 3")
+    after = catalog.with_tables(songs=songs).write_changed(catalog, str(tmp_path / "catalog"))
+    assert [p.name for p in (tmp_path / "catalog").iterdir()] == ["songs.parquet"]
+    assert after.movies is catalog.movies and after.songs.count() == songs.count()

@@ -128,6 +128,16 @@ def test_scans_follow_depth_rules(spark):
     assert order == ["file:/base/1971/b.yaml", "file:/base/a.yaml"]
 
 
+def test_contents_stay_out_of_the_tables_that_rank_files(spark, monkeypatch):
+    kept = []
+    frame = type(spark.range(1))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda self, *args, **named: kept.append(self.columns) or checkpoint(self, *args, **named))
+    parsed = loads.parse_tree(_files(spark, {"good.yaml": GOOD.encode()}), "file:/t", 1)
+    assert [r.file_order for r in parsed.collect()] == [1]
+    assert ["path"] in kept and not any("content" in columns for columns in kept)
+
+
 def test_reports_agree(spark):
     folder = data_dir("sf0.01")
     stored = Catalog.read(spark, folder)
