@@ -91,3 +91,24 @@ def test_requests_see_rows_made_earlier_in_the_log(spark, tmp_path):
         1: "applied", 2: "applied", 3: "applied", 4: "applied", 5: "applied", 6: "applied",
         7: "applied", 8: "applied", 9: "not_found", 10: "duplicate", 11: "applied",
     }
+
+
+def test_an_actor_who_comes_and_goes_often_takes_few_rounds(spark, caplog):
+    # Made-up log: Bob is made by a cast list and deleted by name, again and again.
+    schema = LOG_SCHEMA + ", cast_name string"
+    log, want = [{**_req(0, "movie", "insert", movie_name="Film"), "cast_name": None}], {0: "applied"}
+    for seq in range(1, 40, 3):
+        log.append({**_req(seq, "movie", "patch", movie_id=1, cast=["Bob"]), "cast_name": None})
+        log += [{**_req(seq + k, "cast_member", "delete"), "cast_name": "Bob"} for k in (1, 2)]
+        want |= {seq: "applied", seq + 1: "applied", seq + 2: "not_found"}
+    catalog = Catalog.read(spark, "/no such folder")
+    with caplog.at_level("INFO", logger="cinelake"):
+        result = apply_change_log(catalog, spark.createDataFrame([tuple(r.values()) for r in log], _in_order(log[0], schema)))
+    assert {r.seq: r.outcome for r in result.outcomes.collect()} == want
+    assert result.floors["cast"] == 13
+    assert sum(" round " in r.getMessage() for r in caplog.records) < 13
+
+
+def _in_order(row, ddl):
+    kinds = {f.name: f for f in T._parse_datatype_string(ddl)}
+    return T.StructType([kinds[c] for c in row])
