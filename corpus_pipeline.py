@@ -9,6 +9,7 @@ All but the last return the columns of `documents`.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,8 +40,11 @@ def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents with surrogates for personal data; CORPUS_KEY in the environment keys the choice."""
-    replaced = pii.pseudonymized(docs, os.environ["CORPUS_KEY"])
+    """Documents with surrogates for personal data; CORPUS_KEY in the environment keys the choice.
+
+    Without one, a random key that is kept nowhere takes its place, so surrogates are the same within this stage only.
+    """
+    replaced = pii.pseudonymized(docs, os.environ.get("CORPUS_KEY") or secrets.token_hex(32))
     return replaced.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

@@ -33,3 +33,13 @@ def test_each_stage_takes_effect(spark, tmp_path, monkeypatch):
     assert set(kept["near duplicates"]) == set(range(60))  # 120 and 121 are copies of 3 and 0
     assert set(kept["packing"]) == set(kept["personal data"]) == set(range(60))
     assert all("@mail.example" not in (r.text or "") for r in kept["personal data"].values())
+
+
+def test_personal_data_is_replaced_without_a_key_of_ones_own(spark, monkeypatch):
+    monkeypatch.delenv("CORPUS_KEY", raising=False)
+    # Made-up address.
+    rows = [(1, "Write to ann.miller@mail.example today.", "en", "site", 39)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    texts = [corpus_pipeline.without_personal_data(spark, docs, "").first().text for _ in range(2)]
+    assert all("@" in t and "ann.miller" not in t for t in texts)
+    assert texts[0] != texts[1]
