@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 import brute
+from cinelake.functions import yaml_docs
 from cinelake.operators.normalize import LoadOptions, normalize
 from cinelake.plans import load_catalog as loads
 from cinelake.schema import FILES, Catalog
@@ -154,3 +156,11 @@ def test_estimate_of_many_new_movies(spark):
     parsed = names.withColumn("blocks", F.array().cast("array<struct<nested:array<string>>>"))
     report = loads.load_report_approx(parsed, Catalog.read(spark, data_dir("sf0.001"))).first()
     assert abs(report.new_movies_approx - 60000) < 3000
+
+
+def test_parsed_documents_are_handed_on_in_small_batches():
+    content = b"movie_name: Film\nnote: " + b"x" * 100_000
+    files = pa.RecordBatch.from_pydict({"path": [f"f{k}" for k in range(60)], "content": [content] * 60})
+    batches = [b.column("path").to_pylist() for b in yaml_docs.parse_movie_batches(iter([files]))]
+    assert [p for b in batches for p in b] == [f"f{k}" for k in range(60)]
+    assert max(len(b) for b in batches) <= 11

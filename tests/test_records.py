@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pyarrow as pa
 import pytest
 
 import brute
+from cinelake.functions import yaml_docs
 from cinelake.operators import records as R
 from cinelake.plans import load_records as record_loads
 from cinelake.schema import FILES
@@ -139,3 +141,11 @@ def test_table_is_created_from_the_first_batch_only(spark, tmp_path):
     assert got == {"id": ("TEXT", True), "title": ("TEXT", False), "year": ("TEXT", False), "True": ("BIGINT", False)}
     later = record_loads.prepare(spark.createDataFrame(rows[:1], FILES))
     assert record_loads.create_inferred_table(spark, later, str(tmp_path)).collect() == created.collect()
+
+
+def test_parsed_records_are_handed_on_in_small_batches():
+    content = b"\n".join(b"- {id: %d, note: %s}" % (k, b"x" * 1000) for k in range(100))
+    files = pa.RecordBatch.from_pydict({"path": [f"f{k}" for k in range(60)], "content": [content] * 60})
+    sizes = [b.num_rows for b in yaml_docs.parse_record_batches(iter([files]))]
+    assert sum(sizes) == 60 * 100 * 2
+    assert max(sizes) <= 12 * 200  # some 100 kB a file
