@@ -1,9 +1,10 @@
 """Hashes of words and character n-grams for whole Arrow batches of texts, with numpy.
 
-A batch is handled in slices of about a megabyte, so that memory stays flat
-whatever the batch size; one very long text is a slice of its own.  Word
-hashes come from differences of a running polynomial sum over the bytes, so
-no word is ever copied out of the Arrow buffer.
+A batch is handled in slices of a quarter megabyte, since numpy's steps need
+some hundred bytes for each byte of text.  So memory stays flat whatever the
+batch size; one very long text is a slice of its own.  Word hashes come from
+differences of a running polynomial sum over the bytes, so no word is ever
+copied out of the Arrow buffer.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _BLANK = np.zeros(256, dtype=bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True

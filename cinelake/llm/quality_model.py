@@ -82,30 +82,23 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
-def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's distinct buckets and their shares of its average, as packed numpy arrays."""
+def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each text's class, its distinct buckets and their shares of its average."""
     for batch in batches:
-        buckets, shares = [], []
-        for _, raw, offsets in slices(batch.column("text")):
+        wanted = batch.column("label").to_pylist()
+        for first, raw, offsets in slices(batch.column("text")):
             kinds = list(features(raw, offsets))
             for row in range(len(offsets) - 1):
                 own = [b[s[row] : s[row + 1]] for b, s in kinds]
                 each = np.concatenate([np.full(len(b), 1 / len(b) / KINDS) for b in own if len(b)] or [np.zeros(0)])
                 used, place = np.unique(np.concatenate(own), return_inverse=True)
-                buckets.append(used.astype(np.int32).tobytes())
-                shares.append(np.bincount(place, each, len(used)).astype(np.float32).tobytes())
-        columns = [batch.column("label"), pa.array(buckets, pa.binary()), pa.array(shares, pa.binary())]
-        yield pa.RecordBatch.from_arrays(columns, ["label", "buckets", "shares"])
+                yield wanted[first + row], used.astype(np.int32), np.bincount(place, each, len(used)).astype(np.float32)
 
 
 def _fit(seed: int):
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row: the trained model's weights and bias."""
-        docs = []
-        for batch in _vectors(batches):
-            for wanted, buckets, shares in zip(*(column.to_pylist() for column in batch.columns)):
-                docs.append((wanted, np.frombuffer(buckets, np.int32), np.frombuffer(shares, np.float32)))
-        model = _descend(docs, np.random.default_rng(seed))
+        model = _descend(list(_vectors(batches)), np.random.default_rng(seed))
         yield pa.RecordBatch.from_arrays([pa.array([model.weights.tobytes()], pa.binary()), pa.array([model.bias])], ["weights", "bias"])
 
     return fit
@@ -158,19 +151,13 @@ def with_quality(documents: DataFrame, model: QualityModel, text: str = "text",
     """Add the model's score for every whole text; an existing column of that name is replaced."""
     shared = documents.sparkSession.sparkContext.broadcast(model)  # a table of fixed size
 
-    @F.pandas_udf("double")
-    def scores(texts):
-        return _series(shared.value.scores(pa.Array.from_pandas(texts, type=pa.large_string())))
+    @F.arrow_udf("double")
+    def scores(texts: pa.Array) -> pa.Array:
+        return pa.array(shared.value.scores(texts))
 
     return documents.withColumn(score, scores(F.col(text)))
 
 
-def _series(values: np.ndarray):
-    import pandas as pd
-
-    return pd.Series(values)
-
-
 def held_out(doc_id: str = "doc_id") -> Column:
     """Whether a document is kept out of training: a fixed quarter by the checksum of its id."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))

@@ -5,8 +5,11 @@ from __future__ import annotations
 import os
 import random
 import struct
+import tracemalloc
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import sentencepiece
 from tokenizers import Tokenizer
 
@@ -116,3 +119,14 @@ def test_quality_on_unseen_texts(spark):
     assert sum((r.score >= 0.5) == (r.quality == 1) for r in scored) >= 0.95 * len(scored)
     empty = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
     assert len({r.score for r in quality_model.with_quality(empty, model).collect()}) == 1
+
+
+def test_scoring_a_large_batch_takes_little_memory():
+    texts = pa.array(_texts(50, [], 8) * 200)
+    model = quality_model.QualityModel(np.zeros(1 << quality_model.BUCKET_BITS, np.float32), 0.0)
+    tracemalloc.start()
+    try:
+        assert len(model.scores(texts)) == len(texts)
+        assert tracemalloc.get_traced_memory()[1] < 48 << 20
+    finally:
+        tracemalloc.stop()
