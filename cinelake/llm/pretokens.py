@@ -24,6 +24,16 @@ _IS_LATIN = re.compile(r"[\t\n\r\x20-\x7eÀ-ÖØ-öø-ʯ]*")
 REMEMBERED = 400_000
 
 
+def _byte_letters() -> dict[int, str]:
+    """The letter that a byte-level vocabulary writes for each byte: itself if it is visible, else the next one from U+0100 on."""
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: chr(b) for b in visible} | {b: chr(256 + n) for n, b in enumerate(hidden)}
+
+
+_LETTERS = _byte_letters()
+
+
 def splitter(text: str):
     """The compiled pattern to split this text with."""
     return _LATIN if _IS_LATIN.fullmatch(text) else _GENERAL
@@ -35,6 +45,7 @@ class PreTokens(dict):
     def __init__(self, tokenizer_file: str):
         super().__init__()
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
+        self._merge = self._tokenizer.model.tokenize
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
 
     def _encode(self, text: str) -> bytes:
@@ -43,7 +54,12 @@ class PreTokens(dict):
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        ids = self[piece] = self._encode(piece)
+        if piece in self._special:
+            ids = self._encode(piece)
+        else:  # already split, so only the merges are left to do
+            letters = piece.encode().decode("latin-1").translate(_LETTERS)
+            ids = b"".join([t.id.to_bytes(4, "little") for t in self._merge(letters)])
+        self[piece] = ids
         return ids
 
     def has_special(self, text: str) -> bool:

@@ -37,6 +37,15 @@ def test_pretokens_equal_the_library():
         assert table.encode(text) == struct.pack(f"<{len(ids)}I", *ids), text
 
 
+def test_unseen_pretokens_only_run_the_merges(monkeypatch):
+    table, tokenizer = pretokens.PreTokens(_file("byte_bpe_50k.json")), Tokenizer.from_file(_file("byte_bpe_50k.json"))
+    # Made-up text with every byte that UTF-8 has up to U+0800, and a few longer characters.
+    text = " ".join(map(chr, range(0x800))) + " naïve 東京 🎬🎬 don't\r\n\x00 x1"
+    expected = tokenizer.encode(text, add_special_tokens=False).ids
+    monkeypatch.setattr(table, "_encode", None)  # the whole tokenizer, for texts that aren't split
+    assert table.encode(text) == b"".join(i.to_bytes(4, "little") for i in expected)
+
+
 def test_edited_trees_count_like_new_ones():
     table, rng = pretokens.PreTokens(_file("byte_bpe_50k.json")), random.Random(5)
     parts = ["word ", "  ", "\n", "it's ", "42", "é", "...", " the"]
