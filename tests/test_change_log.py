@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 import brute
+from cinelake.operators import change_log
 from cinelake.operators.change_log import apply_change_log
-from cinelake.schema import Catalog
+from cinelake.schema import TABLES, Catalog
 from catalog_checks import data_dir
 
 
@@ -50,6 +52,17 @@ def _req(seq, entity, op, **kw):
     return {"seq": seq, "received_at": dt.datetime(2024, 1, 1), "entity": entity, "op": op, **row}
 
 
+def test_requests_are_judged_without_broadcasts(spark):
+    # Made-up log: however small it is, its joins must not pass it through the driver.
+    catalog = Catalog(**{name: spark.createDataFrame([], table) for name, table in TABLES.items()})
+    log = [_req(1, "movie", "insert", movie_name="A", cast=["x"]), _req(2, "song", "insert", movie_id=2, song_name="s", song_order=1)]
+    reqs = change_log._checkpoint(spark.createDataFrame(log, LOG_SCHEMA).withColumn("_bad", F.lit(False)))
+    state = change_log._State(catalog, reqs, reqs.select("seq"), dict.fromkeys(["movie", "song", "commentary", "cast"], 0))
+    for entity, judge in change_log._JUDGES.items():
+        plan = judge(reqs.filter(F.col("entity") == entity), state)._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan, entity
+
+
 def test_requests_see_rows_made_earlier_in_the_log(spark, tmp_path):
     # Made-up catalog and log: ids created by the log are named by later requests.
     import pyarrow as pa
