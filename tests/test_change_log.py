@@ -7,11 +7,13 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.readwriter import DataFrameWriter
 
 import brute
 from cinelake.operators import change_log
 from cinelake.operators.change_log import apply_change_log
 from cinelake.schema import TABLES, Catalog
+from cinelake.streaming import change_stream
 from catalog_checks import data_dir
 
 
@@ -63,6 +65,25 @@ def test_requests_are_judged_without_broadcasts(spark):
         assert "SortMergeJoin" in plan and "Broadcast" not in plan, entity
 
 
+def test_a_stream_broadcasts_only_offsets_of_partitions(spark, tmp_path, monkeypatch):
+    # Made-up catalog and requests: nothing written for a batch may broadcast rows of either.
+    rows = {"movies": [(1, "A", *[None] * 6)], "songs": [(1, 1, "s", 1)]}
+    root, state = str(tmp_path / "catalog"), str(tmp_path / "state")
+    Catalog(**{name: spark.createDataFrame(rows.get(name, []), table) for name, table in TABLES.items()}).write(root)
+    plans, parquet = [], DataFrameWriter.parquet
+
+    def noted(writer, *args, **kwargs):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        return parquet(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    log = [_req(1, "movie", "patch", movie_id=1, movie_name="B", cast=["x"]), _req(2, "movie", "insert", movie_name="A"), _req(3, "song", "delete", song_id=1)]
+    change_stream.apply_batch(spark, spark.createDataFrame(log, LOG_SCHEMA), 0, state, root)
+    assert [r.outcome for r in change_stream.current_outcomes(spark, state).collect()] == ["applied"] * 3
+    assert any("SortMergeJoin" in p for p in plans)
+    assert [p for p in plans if p.count("BroadcastExchange") != p.count("ExistingRDD[_pid#")] == []
+
+
 def test_requests_see_rows_made_earlier_in_the_log(spark, tmp_path):
     # Made-up catalog and log: ids created by the log are named by later requests.
     import pyarrow as pa
